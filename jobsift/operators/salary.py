@@ -113,16 +113,19 @@ def _pound_scan_stage(text: Column) -> Column:
 def salary_from_text(description: Column) -> Column:
     """struct(lo double, hi double, currency string) read from the prose.
 
-    Entities are decoded once; currency is GBP when a pound sign, "gbp" or
-    "per annum" appears.  Stages 1-7 look at their first match only.
+    A single-expression form for one-off use; ``with_parsed_salary`` builds
+    the same result in steps so the decoded text is computed once per row.
     """
     text = decode_entities(description)
+    return _salary_struct(description, text, [_range_stage(text, p) for p in RANGE_STAGES]
+                          + [_single_stage(text, UP_TO_STAGE), _single_stage(text, FROM_STAGE),
+                             _headline_stage(text), _pound_scan_stage(text)])
+
+
+def _salary_struct(description: Column, text: Column, stages: list[Column]) -> Column:
     lowered = F.lower(text)
     currency = F.when(text.contains("£") | lowered.contains("gbp") | lowered.contains("per annum"),
                       F.lit("GBP"))
-    stages = [_range_stage(text, p) for p in RANGE_STAGES]
-    stages += [_single_stage(text, UP_TO_STAGE), _single_stage(text, FROM_STAGE),
-               _headline_stage(text), _pound_scan_stage(text)]
     found = F.coalesce(*stages)
     has_text = description.isNotNull() & (description != "")
     return F.when(has_text, F.struct(found.getField("lo").alias("lo"),
@@ -130,6 +133,27 @@ def salary_from_text(description: Column) -> Column:
                                      currency.alias("currency")))
 
 
+def with_parsed_salary(df: DataFrame, description: str, out: str = "parsed") -> DataFrame:
+    """Add ``out`` = struct(lo, hi, currency) read from the prose.
+
+    Entities are decoded once; currency is GBP when a pound sign, "gbp" or
+    "per annum" appears.  Stages 1-7 look at their first match only; each
+    stage is its own column over the decoded text, so no stage repeats the
+    decoding.
+    """
+    staged = df.withColumn("_dec", decode_entities(F.col(description)))
+    text = F.col("_dec")
+    stage_fns = ([lambda p=p: _range_stage(text, p) for p in RANGE_STAGES]
+                 + [lambda: _single_stage(text, UP_TO_STAGE), lambda: _single_stage(text, FROM_STAGE),
+                    lambda: _headline_stage(text), lambda: _pound_scan_stage(text)])
+    names = []
+    for i, fn in enumerate(stage_fns, start=1):
+        staged = staged.withColumn(f"_st{i}", fn())
+        names.append(f"_st{i}")
+    result = _salary_struct(F.col(description), text, [F.col(n) for n in names])
+    return staged.withColumn(out, result).drop("_dec", *names)
+
+
 # ------------------------------------------------------------- pay period
 
 _NUM = r"(?:£|p)?\d+(?:,\d{3})*"
@@ -153,7 +177,7 @@ FIRST_NUMBER = r"(?U)(?:£|p)?(\d+(?:,\d{3})*(?:\.\d+)?)"
 
 
 def pay_period(title: Column, description: Column, amount_min: Column,
-               amount_max: Column) -> Column:
+               amount_max: Column, text: Column | None = None) -> Column:
     """'per hour', 'per day', 'per week', 'per month', 'per annum' or null.
 
     ``amount_min``/``amount_max`` are the payload amounts unless null or zero,
@@ -161,7 +185,7 @@ def pay_period(title: Column, description: Column, amount_min: Column,
     (an hour or day amount of 5,000 or more is skipped); an annual phrase; the
     amounts themselves; the first number in the text.
     """
-    text = posting_text(title, description)
+    text = posting_text(title, description) if text is None else text
     result = None
     for period, pattern in PERIOD_PATTERNS:
         hit = F.regexp_extract(text, pattern, 0)
@@ -211,15 +235,16 @@ def salary_columns(df: DataFrame, title: str = "job_title", description: str = "
     Payload amounts must be decimal columns.  The annual amount of a bound is
     the payload value when not null (zero included), else the parsed value.
     """
-    out = df.withColumn("_parsed", salary_from_text(F.col(description)))
+    out = with_parsed_salary(df, description, "_parsed")
     out = (out.withColumn("parsed_min", F.col("_parsed.lo"))
            .withColumn("parsed_max", F.col("_parsed.hi"))
            .withColumn("parsed_currency", F.col("_parsed.currency"))
            .drop("_parsed"))
+    out = out.withColumn("_ptext", posting_text(F.col(title), F.col(description)))
     out = out.withColumn("salary_type", pay_period(
         F.col(title), F.col(description),
         _truthy_or(F.col(payload_min), F.col("parsed_min")),
-        _truthy_or(F.col(payload_max), F.col("parsed_max"))))
+        _truthy_or(F.col(payload_max), F.col("parsed_max")), text=F.col("_ptext"))).drop("_ptext")
     amount_min = F.coalesce(F.col(payload_min).cast("decimal(30,10)"),
                             F.col("parsed_min").try_cast("decimal(30,10)"))
     amount_max = F.coalesce(F.col(payload_max).cast("decimal(30,10)"),

@@ -103,43 +103,56 @@ def _level_rank(text_lower: Column, term: str, templates: Mapping[str, Sequence[
     return rank
 
 
-def skill_hits(description: Column, groups: Mapping[str, Sequence[str]] = config.SKILL_GROUPS,
-               aliases: Mapping[str, str] = config.SKILL_ALIASES,
-               with_context: bool = False) -> Column:
-    """Array of distinct canonical skills found in the description.
+def _level_case(name: Column, text: Column, names: dict[str, list[str]],
+                templates: Mapping[str, Sequence[str]]) -> Column:
+    """Per canonical name, the best level rank over the terms behind it that
+    occur in the text (terms are re-tested only inside their own branch)."""
+    out = None
+    for canonical, terms in names.items():
+        if len(terms) == 1:
+            rank = _level_rank(text, terms[0], templates)
+        else:
+            rank = F.least(*[F.when(_term_hit(text, t), _level_rank(text, t, templates))
+                             for t in terms])
+        hit = name == canonical
+        out = F.when(hit, rank) if out is None else out.when(hit, rank)
+    return out
+
+
+def with_skill_hits(df: DataFrame, description: str, out: str,
+                    groups: Mapping[str, Sequence[str]] = config.SKILL_GROUPS,
+                    aliases: Mapping[str, str] = config.SKILL_ALIASES,
+                    with_context: bool = False) -> DataFrame:
+    """Add ``out``: the distinct canonical skills found in the description.
 
     With ``with_context`` each element is struct(skill, importance_level,
-    proficiency_level), the strongest level over the terms behind the name.
+    proficiency_level), the strongest level over the terms behind the name;
+    the wording templates are evaluated only for skills that occur.
     """
-    text = F.lower(F.coalesce(description, F.lit("")))
-    imp_names = list(IMPORTANCE_LEVELS) + ["unknown"]
-    prof_names = list(PROFICIENCY_LEVELS) + ["unknown"]
-    imp_lookup = F.array(*[F.lit(n) for n in imp_names])
-    prof_lookup = F.array(*[F.lit(n) for n in prof_names])
+    names = searchable_terms(groups, aliases)
+    staged = df.withColumn("_sk_text", F.lower(F.coalesce(F.col(description), F.lit(""))))
+    text = F.col("_sk_text")
     elements = []
-    for name, terms in searchable_terms(groups, aliases).items():
-        hits = [_term_hit(text, t) for t in terms]
-        any_hit = hits[0]
-        for h in hits[1:]:
-            any_hit = any_hit | h
-        if not with_context:
-            elements.append(F.when(any_hit, F.lit(name)))
-            continue
-        big = F.lit(99)
-        imp = F.least(*[F.when(h, _level_rank(text, t, IMPORTANCE_TEMPLATES)).otherwise(big)
-                        for h, t in zip(hits, terms)]) if len(terms) > 1 else \
-            _level_rank(text, terms[0], IMPORTANCE_TEMPLATES)
-        prof = F.least(*[F.when(h, _level_rank(text, t, PROFICIENCY_TEMPLATES)).otherwise(big)
-                         for h, t in zip(hits, terms)]) if len(terms) > 1 else \
-            _level_rank(text, terms[0], PROFICIENCY_TEMPLATES)
-        elements.append(F.when(any_hit, F.struct(
-            F.lit(name).alias("skill"),
-            F.element_at(imp_lookup, imp).alias("importance_level"),
-            F.element_at(prof_lookup, prof).alias("proficiency_level"),
-        )))
-    if not elements:
-        return F.array()
-    return F.array_compact(F.array(*elements))
+    for canonical, terms in names.items():
+        any_hit = None
+        for t in terms:
+            h = _term_hit(text, t)
+            any_hit = h if any_hit is None else any_hit | h
+        elements.append(F.when(any_hit, F.lit(canonical)))
+    found = F.array_compact(F.array(*elements)) if elements else F.array().cast("array<string>")
+    staged = staged.withColumn("_sk_names", found)
+    if not with_context or not names:
+        return staged.withColumn(out, F.col("_sk_names")).drop("_sk_text", "_sk_names")
+    imp_names = F.array(*[F.lit(n) for n in list(IMPORTANCE_LEVELS) + ["unknown"]])
+    prof_names = F.array(*[F.lit(n) for n in list(PROFICIENCY_LEVELS) + ["unknown"]])
+    graded = F.transform(F.col("_sk_names"), lambda n: F.struct(
+        n.alias("skill"),
+        F.element_at(imp_names, _level_case(n, text, names, IMPORTANCE_TEMPLATES))
+        .alias("importance_level"),
+        F.element_at(prof_names, _level_case(n, text, names, PROFICIENCY_TEMPLATES))
+        .alias("proficiency_level"),
+    ))
+    return staged.withColumn(out, graded).drop("_sk_text", "_sk_names")
 
 
 def category_of(skill: Column, groups: Mapping[str, Sequence[str]] = config.SKILL_GROUPS) -> Column:
@@ -158,10 +171,9 @@ def skill_extract(postings: DataFrame, description: str = "job_description",
                   groups: Mapping[str, Sequence[str]] = config.SKILL_GROUPS,
                   aliases: Mapping[str, str] = config.SKILL_ALIASES) -> DataFrame:
     """One row per posting and distinct canonical skill: (source_name, job_id, skill)."""
-    return postings.select(
-        "source_name", "job_id",
-        F.explode(skill_hits(F.col(description), groups, aliases)).alias("skill"),
-    )
+    hits = with_skill_hits(postings.select("source_name", "job_id", description),
+                           description, "_skills", groups, aliases)
+    return hits.select("source_name", "job_id", F.explode("_skills").alias("skill"))
 
 
 def skill_categorize(skills: DataFrame,
@@ -174,10 +186,10 @@ def skill_context(postings: DataFrame, description: str = "job_description",
                   groups: Mapping[str, Sequence[str]] = config.SKILL_GROUPS,
                   aliases: Mapping[str, str] = config.SKILL_ALIASES) -> DataFrame:
     """One row per posting and skill with importance and proficiency levels."""
-    return postings.select(
-        "source_name", "job_id",
-        F.explode(skill_hits(F.col(description), groups, aliases, with_context=True)).alias("h"),
-    ).select("source_name", "job_id", "h.skill", "h.importance_level", "h.proficiency_level")
+    hits = with_skill_hits(postings.select("source_name", "job_id", description),
+                           description, "_skills", groups, aliases, with_context=True)
+    return hits.select("source_name", "job_id", F.explode("_skills").alias("h")).select(
+        "source_name", "job_id", "h.skill", "h.importance_level", "h.proficiency_level")
 
 
 def job_skill_rows(staged: DataFrame, groups: Mapping[str, Sequence[str]] = config.SKILL_GROUPS,

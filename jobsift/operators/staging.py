@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from jobsift import config, schemas
 from jobsift.operators import attributes as attr
 from jobsift.operators.postings import fields, title_passes
+from jobsift.functions.text import posting_text
 from jobsift.operators.salary import salary_columns
 
 KEY = ["source_name", "job_id"]
@@ -86,15 +87,17 @@ def derive(flat: DataFrame,
     employment attributes."""
     kept = flat.filter(title_passes(F.col("job_title"), include, exclude))
     title, desc = F.col("job_title"), F.col("job_description")
-    out = kept.withColumn("_terms", attr.employment_terms(title, desc))
+    out = kept.withColumn("_text", posting_text(title, desc))
+    text = F.col("_text")
+    out = out.withColumn("_terms", attr.employment_terms(title, desc, text))
     out = out.withColumn("_emp", attr.employment_resolve(
         F.col("_terms"), F.col("contract_type"), F.col("full_time"), F.col("part_time")))
     out = (out
            .withColumn("location_name", attr.standardize_location(F.col("location_name"), postcode_towns))
-           .withColumn("work_location_type", attr.work_mode(title, desc))
-           .withColumn("seniority_level", attr.seniority(title, desc))
+           .withColumn("work_location_type", attr.work_mode(title, desc, text))
+           .withColumn("seniority_level", attr.seniority(title, desc, text))
            .withColumn("job_role_category", attr.role_category(title, role_categories)))
-    out = salary_columns(out.drop("salary_min", "salary_max", "salary_type"),
+    out = salary_columns(out.drop("salary_min", "salary_max", "salary_type", "_text"),
                          factors=annual_factors)
     out = (out.withColumn("contract_type", F.col("_emp.contract_type"))
            .withColumn("full_time", F.col("_emp.full_time"))
