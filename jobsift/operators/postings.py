@@ -237,18 +237,23 @@ def detail_merge(flagged: DataFrame, details: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------ landing and dedupe
 
-def landing_rows(scan: DataFrame, search_runs: DataFrame) -> DataFrame:
+def landing_rows(scan: DataFrame, search_runs: DataFrame, keep: Sequence[str] = (),
+                 ingested_at: str | None = None) -> DataFrame:
     """Shape copies into landing columns; copies without an advert id drop.
 
     Title, employer and location take the first non-empty of their fallback
     field names, unchanged.  ``raw`` is the posting JSON and ``ingested_at``
-    the run's start.  Use ``missing_id_count`` for the dropped copies.
+    the run's start (or the column named by ``ingested_at``).  ``keep`` lists
+    extra input columns to carry.  Use ``missing_id_count`` for the dropped
+    copies.
     """
-    runs = search_runs.select("run_id", F.col("started_at").alias("ingested_at"))
+    runs = search_runs.select("run_id", F.col("started_at").alias("_run_start"))
     p = fields(F.col("posting"))
+    stamp = F.col(ingested_at) if ingested_at else F.col("_run_start")
     return (
         scan.filter(F.col("job_id").isNotNull())
         .join(runs, "run_id", "left")
+        .withColumn("_stamp", stamp)
         .select(
             "run_id", "page", "pos", "source_name", "job_id",
             first_nonempty(p.getField("jobTitle"), p.getField("title")).alias("title"),
@@ -260,7 +265,8 @@ def landing_rows(scan: DataFrame, search_runs: DataFrame) -> DataFrame:
             parse_posting_date(p.getField("dateModified")).alias("date_modified"),
             F.col("posting").alias("raw"),
             fingerprint(F.col("posting")).alias("content_hash"),
-            "ingested_at",
+            F.col("_stamp").alias("ingested_at"),
+            *keep,
         )
     )
 
