@@ -507,3 +507,19 @@ def ml_ingest_filter(spark, folder):
     model, vocab = _model(spark, folder)
     return relevance.ml_ingest_filter(_scan(spark, folder), model, vocab, enabled=True)
 
+
+
+# ------------------------------------------------------------ reference SQL
+
+SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
+
+
+def reference_sql() -> dict[str, str]:
+    """DuckDB SQL stating the result of the jobs plain SQL can express, by job
+    name; tables are referred to by their names."""
+    out = {}
+    for name in sorted(os.listdir(SQL_DIR)):
+        if name.endswith(".sql"):
+            with open(os.path.join(SQL_DIR, name), encoding="utf-8") as f:
+                out[name[:-4]] = f.read()
+    return out
