@@ -173,7 +173,7 @@ class IngestResult:
 def ingest_run(spark: SparkSession, job_pages: DataFrame, search_runs: DataFrame,
                job_details: DataFrame, blocked_jobs: DataFrame, landing: DataFrame,
                rules: Rules = Rules(), title_model: tuple[DataFrame, DataFrame] | None = None,
-               folder: str | None = None) -> IngestResult:
+               folder: str | None = None, incremental_derive: bool = True) -> IngestResult:
     """Apply every captured run in order of started_at, then run_id.
 
     Per run: merge its batch into landing; restage and merge staging and
@@ -181,6 +181,10 @@ def ingest_run(spark: SparkSession, job_pages: DataFrame, search_runs: DataFrame
     run with no surviving copies stops before staging.  Each run writes its
     tables to a folder of its own, so a repeated call starts from the same
     inputs and yields the same tables.
+
+    With ``incremental_derive`` the text rules run only on the keys a run
+    landed; every other key reuses its derived staging and skill rows from the
+    previous run, which gives the same tables as re-deriving everything.
     """
     folder = folder or new_output_dir(spark, "ingest")
     batch = run_batch(job_pages, search_runs, job_details, blocked_jobs, rules, title_model)
@@ -196,7 +200,10 @@ def ingest_run(spark: SparkSession, job_pages: DataFrame, search_runs: DataFrame
     current_landing = merge.duplicate_cleanup(landing)
     current_staging = None
     current_skills = None
+    derived = None          # staging rows of every landing key passing the rules
+    derived_skills = None   # skill rows of the derived staging rows, by key
     purged: dict[int, int] = {}
+    key = ["source_name", "job_id"]
     for run in order:
         run_id = run["run_id"]
         started = dt.datetime.strptime(run["t"], "%Y-%m-%d %H:%M:%S.%f")
@@ -208,13 +215,36 @@ def ingest_run(spark: SparkSession, job_pages: DataFrame, search_runs: DataFrame
         write_table(merge.landing_upsert(current_landing, rows, search_runs),
                     os.path.join(base, "landing"))
         current_landing = spark.read.parquet(os.path.join(base, "landing"))
-        derived = staging.staging_rows(current_landing, **rules.staging_kwargs())
+
+        # Only keys this run landed can change their derived rows.
+        if derived is None or not incremental_derive:
+            fresh = staging.staging_rows(current_landing, **rules.staging_kwargs())
+            write_table(fresh, os.path.join(base, "derived"))
+            derived = spark.read.parquet(os.path.join(base, "derived"))
+            fresh = derived
+            kept_derived = None
+        else:
+            changed = rows.select(*key).distinct()
+            fresh = staging.staging_rows(
+                current_landing.join(changed, key, "left_semi"), **rules.staging_kwargs())
+            kept_derived = derived.join(changed, key, "left_anti")
+            write_table(kept_derived.unionByName(fresh), os.path.join(base, "derived"))
+            derived = spark.read.parquet(os.path.join(base, "derived"))
+        fresh_skills = skills.job_skill_rows(fresh, rules.skill_groups, rules.skill_aliases)
+        if derived_skills is None or kept_derived is None:
+            next_skills = fresh_skills
+        else:
+            next_skills = derived_skills.join(fresh.select(*key), key, "left_anti") \
+                .unionByName(fresh_skills)
+        write_table(next_skills, os.path.join(base, "derived-skills"))
+        derived_skills = spark.read.parquet(os.path.join(base, "derived-skills"))
+
         empty_staging = spark.createDataFrame([], schemas.STAGING)
         merged = merge.staging_upsert(current_staging if current_staging is not None
                                       else empty_staging, derived, started)
         write_table(merged, os.path.join(base, "staging-merged"))
         merged = spark.read.parquet(os.path.join(base, "staging-merged"))
-        skill_rows = skills.job_skill_rows(merged, rules.skill_groups, rules.skill_aliases)
+        skill_rows = derived_skills.join(merged.select(*key), key, "left_semi")
         empty_skills = spark.createDataFrame([], schemas.SKILLS)
         new_skills = merge.skills_upsert(current_skills if current_skills is not None
                                          else empty_skills, skill_rows, started)

@@ -84,3 +84,16 @@ def test_results_do_not_depend_on_partitioning(spark, folder):
     a = staging.staging_rows(raw)
     b = staging.staging_rows(raw.repartition(7))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_ingest_incremental_derivation_matches_full(spark, folder):
+    t = {n: read_table(spark, folder, n)
+         for n in ("job_pages", "search_runs", "job_details", "blocked_jobs", "raw_jobs")}
+    args = (t["job_pages"], t["search_runs"], t["job_details"], t["blocked_jobs"], t["raw_jobs"])
+    fast = pipeline.ingest_run(spark, *args, incremental_derive=True)
+    full = pipeline.ingest_run(spark, *args, incremental_derive=False)
+    for a, b in ((fast.landing, full.landing), (fast.staging, full.staging),
+                 (fast.skills, full.skills), (fast.runs, full.runs)):
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert _dupes(fast.staging, ["source_name", "job_id"]) == 0
+    assert _dupes(fast.skills, ["source_name", "job_id", "skill"]) == 0
