@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobsift import schemas
@@ -56,13 +56,11 @@ def scanned_fetches(job_pages: DataFrame) -> DataFrame:
                       F.struct("fetched_at", "page_fetch_id")).alias("f"))
         .select("run_id", "page", "f.page_fetch_id", "f.n_results")
     )
-    ends = (
-        chosen.join(first_page, "run_id")
-        .filter((F.col("page") > F.col("first_page")) & (F.col("n_results") == 0))
-        .groupBy("run_id").agg(F.min("page").alias("end_page"))
-    )
+    per_run = Window.partitionBy("run_id")
+    empty_after_first = (F.col("page") > F.col("first_page")) & (F.col("n_results") == 0)
     return (
-        chosen.join(ends, "run_id", "left")
+        chosen.join(first_page, "run_id")
+        .withColumn("end_page", F.min(F.when(empty_after_first, F.col("page"))).over(per_run))
         .filter(F.col("end_page").isNull() | (F.col("page") < F.col("end_page")))
         .select("page_fetch_id", "run_id", "page", "n_results")
     )
