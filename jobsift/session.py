@@ -42,25 +42,33 @@ def ensure_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
-    When the session names none (a local run), a fresh folder is made and
-    recorded in the session so later calls agree.
+    A local session that names none gets a fresh folder, recorded in the
+    session so later calls agree.  On a cluster the setting is required, since
+    executors cannot see each other's local folders.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
     if not root:
-        sc = spark.sparkContext
-        root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not root:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="jobsift-")
         spark.conf.set(CHECKPOINT_KEY, root)
-    sc = spark.sparkContext
-    if getattr(sc, "getCheckpointDir", lambda: None)() is None:
-        sc.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
-    return root
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{root.rstrip('/')}/rdd-checkpoints")
+    return root.rstrip("/")
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A folder for one job's tables that no earlier run has used."""
-    return os.path.join(shared_root(spark), "tables", f"{name}-{uuid.uuid4().hex[:12]}")
+    return f"{shared_root(spark)}/tables/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """The rows written once to the shared folder and read back, so that later
+    steps neither repeat the work nor depend on the executors that did it."""
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_table(df: DataFrame, path: str, partitions: int | None = None) -> None:
