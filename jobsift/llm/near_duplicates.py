@@ -174,7 +174,8 @@ def text_classes(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         families.join(sizes, "component").withColumnRenamed("node", "text_key")
         .join(copies.select("text_key", "copies"), "text_key")
         .withColumn("block", F.pmod(F.xxhash64(F.lit(7), "text_key"), F.col("blocks"))), "members")
-    texts = keyed.select("text_key", "text").join(members, "text_key")
+    # Members grow with the documents, so they are never broadcast.
+    texts = keyed.select("text_key", "text").join(members.hint("merge"), "text_key")
     met = (texts.mapInArrow(_first_of_each, texts.schema)
            .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
            .select(F.xxhash64("component", F.least("block", "with"), F.greatest("block", "with")).alias("pair"),
