@@ -10,15 +10,44 @@ from jobsift.llm.benchmark_leaks import benchmark_leaks
 from jobsift.llm.exact_duplicates import exact_duplicates
 from jobsift.llm.frames import held_out
 from jobsift.llm.language_model import fit_bigrams, perplexity_scores
+from jobsift.llm.languages import LanguageModel, text_languages
+from jobsift.llm.licences import licence_notices
+from jobsift.llm.main_text import page_texts
 from jobsift.llm.mixing import queued_documents, words_taken
 from jobsift.llm.near_duplicates import near_duplicates
 from jobsift.llm.quality import quality_scores
+from jobsift.llm.warc import lookup, write_archive
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to web archives, then look each one up in them."""
+    pages = read_table(spark, folder, "pages")
+    return (lookup(pages, write_archive(pages))
+            .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main languages, learned from three quarters of the documents."""
+    documents = read_table(spark, folder, "documents")
+    test = held_out("doc_id", 2, 4)
+    found = text_languages(documents, LanguageModel.fit(documents.filter(~test)))
+    return found.select("doc_id", test.alias("held_out"), "lang_pred", "score", "languages")
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices and expressions of every document."""
+    return licence_notices(read_table(spark, folder, "documents"))
+
+
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return page_texts(read_table(spark, folder, "pages"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality scores, learned from three quarters of the labels."""
     test = held_out("doc_id", 2, 4)
