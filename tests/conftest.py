@@ -9,6 +9,10 @@ if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
 
+# Spark's Python workers find the package by this path.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
+
+
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession
