@@ -1,9 +1,9 @@
-"""Salary range, pay period and annual amounts from payload fields and prose.
+"""Pay read from the text of postings: range, currency, period, annual amounts.
 
-The range reader tries eight ordered stages on the entity-decoded text; the
-first stage that yields numbers wins.  Everything is a native expression: the
-pound-sign scan of the last stage splits the text at each sign and works on
-the pieces with higher-order array functions, so no Python runs per row.
+Every amount of money in the whole text is found together with the words that
+say what it is for ("salary from", "learning budget of") and the unit after it
+("per day").  Amounts for other things are set aside, and of the rest the one
+with the most signs of being the pay is used.
 """
 
 from __future__ import annotations
@@ -14,208 +14,114 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift import config
-from jobsift.functions.text import decode_entities, posting_text
-
-# An amount: digits with thousands groups (comma or space), or plain digits.
-_AMOUNT = r"(\d{1,3}(?:[, ]\d{3})+|\d+)"
-_DASH = r"(?:to|-|–|—)"
-
-# Stages 1-4 read a range; groups are (min, min_k, max, max_k).
-RANGE_STAGES = (
-    r"(?iU)(?:salary|compensation|package|pay|remuneration)[\s:]*(?:circa|approx\.?|approximately)?"
-    r"\s*£?\s?" + _AMOUNT + r"(k)?\s*" + _DASH + r"\s*£?\s?" + _AMOUNT + r"(k)?",
-    r"(?iU)£\s?" + _AMOUNT + r"(k)?\s*" + _DASH + r"\s*£?\s?" + _AMOUNT + r"(k)?",
-    r"(?iU)between\s+£?\s?" + _AMOUNT + r"(k)?\s+and\s+£?\s?" + _AMOUNT + r"(k)?",
-    r"(?iU)from\s+£?\s?" + _AMOUNT + r"(k)?\s+(?:to|up to)\s+£?\s?" + _AMOUNT + r"(k)?",
+from jobsift.functions.text import decode_entities
+
+#: Words before an amount that say it is pay, and that it is not.
+PAY_CUES = ("salary", "salaries", "pay", "paying", "package", "remuneration", "rate", "earn", "earning", "offer",
+            "compensation", "wage")
+OTHER_CUES = ("budget", "bonus", "allowance", "voucher", "vouchers", "turnover", "revenue", "funding", "raised",
+              "fee", "referral", "worth", "save", "discount", "pension")
+#: Words right after an amount that say it is not pay.
+OTHER_ENDS = ("bonus", "budget", "allowance", "voucher", "vouchers", "referral", "million", "billion", "bn", "m")
+#: Spellings of each pay period after an amount or before "rate".
+UNITS = {
+    "per hour": ("hour", "hr", "h", "hourly"),
+    "per day": ("day", "d", "daily"),
+    "per week": ("week", "wk", "w", "weekly"),
+    "per month": ("month", "mth", "m", "monthly", "pcm"),
+    "per annum": ("annum", "year", "yr", "a", "annual", "yearly", "annually"),
+}
+#: The largest amount that makes sense for each period, smallest first.  An
+#: amount without a stated period belongs to the first that it fits.
+LARGEST = {"per hour": 100, "per day": 1_500, "per month": 8_000}
+#: The largest amount that is believed when the text states the period.
+LARGEST_STATED = {"per hour": 500, "per day": 5_000, "per week": 15_000, "per month": 50_000}
+
+_SPACE = r"[\s\x{A0}]"
+_NUMBER = r"\d{1,3}(?:[,\s\x{A0}]\d{3})+(?!\d)(?:\.\d{1,2})?|\d+(?:\.\d{1,2})?"
+_CURRENCY = r"£|gbp"
+_WORDS = "|".join(sorted({w for names in UNITS.values() for w in names}, key=len, reverse=True))
+# Groups: cue, currency, number, k, currency, number, k, unit, other end.
+_AMOUNT = (
+    rf"(?:\b((?:(?:{_WORDS})\s+)?(?:{'|'.join(PAY_CUES + OTHER_CUES)}))\b[^.;!?£\d]{{0,25}})?"
+    rf"({_CURRENCY})?{_SPACE}?(?<![\w.,])({_NUMBER}){_SPACE}?(k\b)?"
+    rf"(?:{_SPACE}*(?:-|–|—|\bup to\b|\bto\b|\band\b){_SPACE}*({_CURRENCY})?{_SPACE}?({_NUMBER}){_SPACE}?(k\b)?)?"
+    rf"(?![\d%])(?:{_SPACE}*(?:\bper\b|\bp/|/|\ban?\b|\bp\.?(?=[ahdwm]\b)){_SPACE}*({_WORDS})\b|{_SPACE}*\b(pcm|hourly|daily|weekly|monthly|annually)\b)?"
+    rf"(?:{_SPACE}*({'|'.join(OTHER_ENDS)})\b)?"
 )
-# Stages 5 and 6 read one amount (at most three digits and one group).
-UP_TO_STAGE = r"(?iU)up to\s+£?\s?(\d{1,3}(?:[ ,]\d{3})?|\d+(?:\.\d+)?)(k)?"
-FROM_STAGE = r"(?iU)from\s+£?\s?(\d{1,3}(?:[ ,]\d{3})?|\d+(?:\.\d+)?)(k)?"
-# Stage 7: a dash or slash then a pound amount near the start of the text.
-HEADLINE_STAGE = r"(?iU)[-/]\s*£\s?(\d{1,3}(?:[, ]\d{3})*|\d+)(k)?"
-HEADLINE_WINDOW = 200
-# Stage 8: every pound amount, read right after each pound sign.
-POUND_AMOUNT = r"(?U)^\s?" + _AMOUNT + r"(k)?"
-# A pound amount is ignored when this appears from 20 characters before it to
-# 30 characters after it.
-NON_SALARY_CONTEXT = r"(?iU)\d+\s*(?:day|days|month|months|year|years|week|weeks|x|times|%|percent)"
-CONTEXT_BEFORE, CONTEXT_AFTER = 20, 30
-
-
-def _number(token: Column, k_flag: Column) -> Column:
-    """Amount text to a double; a trailing k multiplies by 1,000.  Amounts
-    grouped with spaces do not convert and give null."""
-    value = F.replace(token, F.lit(","), F.lit("")).try_cast("double")
-    return F.when(k_flag != "", value * 1000).otherwise(value)
-
-
-def _plausible(value: Column, k_flag: Column) -> Column:
-    return (value >= 10000) | ((value >= 10) & (k_flag != ""))
-
-
-def _range_stage(text: Column, pattern: str) -> Column:
-    lo = _number(F.regexp_extract(text, pattern, 1), F.regexp_extract(text, pattern, 2))
-    hi = _number(F.regexp_extract(text, pattern, 3), F.regexp_extract(text, pattern, 4))
-    ok = (F.regexp_extract(text, pattern, 0) != "") & lo.isNotNull() & hi.isNotNull()
-    return F.when(ok, F.struct(F.least(lo, hi).alias("lo"), F.greatest(lo, hi).alias("hi")))
-
-
-def _single_stage(text: Column, pattern: str) -> Column:
-    v = _number(F.regexp_extract(text, pattern, 1), F.regexp_extract(text, pattern, 2))
-    ok = (F.regexp_extract(text, pattern, 0) != "") & v.isNotNull()
-    return F.when(ok, F.struct(v.alias("lo"), v.alias("hi")))
-
-
-def _headline_stage(text: Column) -> Column:
-    head = F.substring(text, 1, HEADLINE_WINDOW)
-    k = F.regexp_extract(head, HEADLINE_STAGE, 2)
-    v = _number(F.regexp_extract(head, HEADLINE_STAGE, 1), k)
-    ok = (F.regexp_extract(head, HEADLINE_STAGE, 0) != "") & v.isNotNull() & _plausible(v, k)
-    return F.when(ok, F.struct(v.alias("lo"), v.alias("hi")))
-
-
-def _pound_scan_stage(text: Column) -> Column:
-    """Stage 8: the amounts after every pound sign that look like a salary.
-
-    The text is split at each pound sign; the amount of sign i is read at the
-    start of piece i + 1, and its offset is the total length of the pieces
-    before it plus one per sign.
-    """
-    pieces = F.split(text, "£", -1)
-    lengths = F.transform(pieces, lambda s: F.length(s))
-    n_signs = F.size(pieces) - 1
-
-    def candidate(i: Column) -> Column:
-        piece = F.element_at(pieces, i + 1)
-        token = F.regexp_extract(piece, POUND_AMOUNT, 1)
-        k = F.regexp_extract(piece, POUND_AMOUNT, 2)
-        body = F.regexp_extract(piece, POUND_AMOUNT, 0)
-        start = F.aggregate(F.slice(lengths, 1, i), F.lit(0), lambda a, x: a + x) + i - 1
-        end = start + 1 + F.length(body)
-        lo = F.greatest(start - CONTEXT_BEFORE, F.lit(0))
-        context = F.substring(text, lo + 1, end + CONTEXT_AFTER - lo)
-        value = _number(token, k)
-        keep = ((body != "") & ~context.rlike(NON_SALARY_CONTEXT)
-                & value.isNotNull() & _plausible(value, k))
-        return F.when(keep, value)
-
-    found = F.filter(
-        F.transform(F.when(n_signs > 0, F.sequence(F.lit(1), n_signs))
-                    .otherwise(F.array().cast("array<int>")), candidate),
-        lambda v: v.isNotNull(),
-    )
-    first, second = F.element_at(found, 1), F.element_at(found, 2)
-    return (F.when(F.size(found) == 1, F.struct(first.alias("lo"), first.alias("hi")))
-            .when(F.size(found) >= 2, F.struct(F.least(first, second).alias("lo"),
-                                                F.greatest(first, second).alias("hi"))))
-
-
-def salary_from_text(description: Column) -> Column:
-    """struct(lo double, hi double, currency string) read from the prose.
-
-    A single-expression form for one-off use; ``with_parsed_salary`` builds
-    the same result in steps so the decoded text is computed once per row.
-    """
-    text = decode_entities(description)
-    return _salary_struct(description, text, [_range_stage(text, p) for p in RANGE_STAGES]
-                          + [_single_stage(text, UP_TO_STAGE), _single_stage(text, FROM_STAGE),
-                             _headline_stage(text), _pound_scan_stage(text)])
-
-
-def _salary_struct(description: Column, text: Column, stages: list[Column]) -> Column:
-    lowered = F.lower(text)
-    currency = F.when(text.contains("£") | lowered.contains("gbp") | lowered.contains("per annum"),
-                      F.lit("GBP"))
-    found = F.coalesce(*stages)
-    has_text = description.isNotNull() & (description != "")
-    return F.when(has_text, F.struct(found.getField("lo").alias("lo"),
-                                     found.getField("hi").alias("hi"),
-                                     currency.alias("currency")))
+_FIND = "(?i)" + _AMOUNT
+
+
+def _unit(word: Column) -> Column:
+    found = F.lit(None).cast("string")
+    for period, names in UNITS.items():
+        found = F.when(word.isin(*names), F.lit(period)).otherwise(found)
+    return found
+
+
+def _reading(mention: Column) -> Column:
+    """What one amount in the text says: rank, lo, hi, currency and period; a
+    rank of null for amounts that are not pay."""
+    def part(i: int) -> Column:
+        return F.lower(F.regexp_extract(mention, _FIND, i))
+
+    def number(i: int) -> Column:
+        return F.regexp_replace(part(i), r"[,\s\x{A0}]", "").try_cast("double")
+
+    cue, first, second = part(1), number(3), number(6)
+    k_first, k_second = part(4) != "", part(7) != ""
+    # In "40-50k" and "40k-50" the k counts for both.
+    lo = first * F.when(k_first | (k_second & (first < 1000)), 1000).otherwise(1)
+    hi = F.coalesce(second * F.when(k_second | (k_first & (second < 1000)), 1000).otherwise(1), lo)
+    currency = (part(2) != "") | (part(5) != "")
+    period = F.coalesce(_unit(part(8)), _unit(part(9)), _unit(F.regexp_extract(cue, r"^(\w+)\s", 1)))
+    cue_word = F.regexp_extract(cue, r"(\w+)$", 1)
+    is_pay_cue = cue_word.isin(*PAY_CUES)
+    money = currency | k_first | k_second | (is_pay_cue & (lo >= 10_000))
+    other = cue_word.isin(*OTHER_CUES) | (part(10) != "")
+    rank = is_pay_cue.cast("int") * 2 + period.isNotNull().cast("int") * 2 + currency.cast("int")
+    return F.struct(F.when(money & ~other & (hi > 0), rank).alias("rank"), F.least(lo, hi).alias("lo"),
+                    F.greatest(lo, hi).alias("hi"), F.when(currency, F.lit("GBP")).alias("currency"),
+                    period.alias("period"))
 
 
 def with_parsed_salary(df: DataFrame, description: str, out: str = "parsed") -> DataFrame:
-    """Add ``out`` = struct(lo, hi, currency) read from the prose.
+    """Add ``out`` = struct(lo, hi, currency, period) read from the whole text.
 
-    Entities are decoded once; currency is GBP when a pound sign, "gbp" or
-    "per annum" appears.  Stages 1-7 look at their first match only; each
-    stage is its own column over the decoded text, so no stage repeats the
-    decoding.
+    A single amount is both bounds.  Where several amounts rank alike for the
+    same period, such as one for each place of work, the range spans them.
+    All fields are null without an amount; the struct is null without a text.
     """
-    staged = df.withColumn("_dec", decode_entities(F.col(description)))
-    text = F.col("_dec")
-    stage_fns = ([lambda p=p: _range_stage(text, p) for p in RANGE_STAGES]
-                 + [lambda: _single_stage(text, UP_TO_STAGE), lambda: _single_stage(text, FROM_STAGE),
-                    lambda: _headline_stage(text), lambda: _pound_scan_stage(text)])
-    names = []
-    for i, fn in enumerate(stage_fns, start=1):
-        staged = staged.withColumn(f"_st{i}", fn())
-        names.append(f"_st{i}")
-    result = _salary_struct(F.col(description), text, [F.col(n) for n in names])
-    return staged.withColumn(out, result).drop("_dec", *names)
-
-
-# ------------------------------------------------------------- pay period
-
-_NUM = r"(?:£|p)?\d+(?:,\d{3})*"
-_UNITS = (
-    ("per hour", r"(?:per\s*hour|ph\b|p/h|/hour|hourly|\bhour\s*rate)"),
-    ("per day", r"(?:per\s*day|pd\b|p/d|/day|day\s*rate|daily)"),
-    ("per week", r"(?:per\s*week|pw\b|p/w|/week)"),
-    ("per month", r"(?:per\s*month|pcm|p\.c\.m|/month|monthly)"),
-)
-# Per period: a number then the unit, then the unit then a number.
-PERIOD_PATTERNS = tuple(
-    (period, pattern)
-    for period, unit in _UNITS
-    for pattern in (r"(?iU)\b" + _NUM + r"\.?\d*\s*" + unit,
-                    r"(?iU)\b" + unit + r"\s*" + _NUM)
-)
-PERIOD_NUMBER = r"(?U)£?\s?(\d+(?:,\d{3})*(?:\.\d+)?)"
-ANNUM_WORDS = r"(?iU)\bper annum\b|\bp\.a\.?\b|\bper year\b|\bper annual\b|annually"
-ANY_NUMBER_AT_WORD = r"(?U)\b(?:£|p)?\d+"
-FIRST_NUMBER = r"(?U)(?:£|p)?(\d+(?:,\d{3})*(?:\.\d+)?)"
-
-
-def pay_period(title: Column, description: Column, amount_min: Column,
-               amount_max: Column, text: Column | None = None) -> Column:
+    found = F.filter(F.transform(
+        F.regexp_extract_all(decode_entities(F.col(description)), F.lit(_FIND), F.lit(0)), _reading),
+        lambda r: r["rank"].isNotNull())
+    staged = df.withColumn("_found", found)
+    top = F.array_max(F.transform("_found", lambda r: r["rank"]))
+    staged = staged.withColumn("_found", F.filter("_found", lambda r: r["rank"] == top))
+    best = F.get("_found", F.lit(0))
+    alike = F.filter("_found", lambda r: r["period"].eqNullSafe(F.get(F.col("_found"), F.lit(0))["period"]))
+    return staged.withColumn(out, F.when(
+        F.length(description) > 0,
+        F.struct(F.array_min(F.transform(alike, lambda r: r["lo"])).alias("lo"),
+                 F.array_max(F.transform(alike, lambda r: r["hi"])).alias("hi"),
+                 best["currency"].alias("currency"), best["period"].alias("period")))).drop("_found")
+
+
+def pay_period(stated: Column, amount: Column) -> Column:
     """'per hour', 'per day', 'per week', 'per month', 'per annum' or null.
 
-    ``amount_min``/``amount_max`` are the payload amounts unless null or zero,
-    else the amounts read from the prose.  In order: a unit next to a number
-    (an hour or day amount of 5,000 or more is skipped); an annual phrase; the
-    amounts themselves; the first number in the text.
+    The period that the text states with the pay holds unless the amount is
+    far too large for it; otherwise the amount decides.  Without either, and
+    for an amount of zero, the period is unknown.
     """
-    text = posting_text(title, description) if text is None else text
-    result = None
-    for period, pattern in PERIOD_PATTERNS:
-        hit = F.regexp_extract(text, pattern, 0)
-        value = F.replace(F.regexp_extract(hit, PERIOD_NUMBER, 1), F.lit(","), F.lit("")).try_cast("double")
-        ok = hit != ""
-        if period in ("per hour", "per day"):
-            ok = ok & ~F.coalesce(value >= 5000, F.lit(False))
-        result = F.when(ok, F.lit(period)) if result is None else result.when(ok, F.lit(period))
-    mn, mx = amount_min, amount_max
-    result = result.when(text.rlike(ANNUM_WORDS), F.lit("per annum"))
-    positive = mn.isNotNull() & (mn > 0)
-    result = (result
-              .when(positive & ((mn >= 5001) | F.coalesce(mx >= 5001, F.lit(False))), F.lit("per annum"))
-              .when(positive & (mn <= 50), F.lit("per hour"))
-              .when(positive & (mn <= 5000), F.lit("per day")))
-    first = F.replace(F.regexp_extract(text, FIRST_NUMBER, 1), F.lit(","), F.lit("")).try_cast("double")
-    has_number = text.rlike(ANY_NUMBER_AT_WORD)
-    result = (result
-              .when(has_number & (first <= 50), F.lit("per hour"))
-              .when(has_number & (first >= 51) & (first <= 200), F.lit("per day"))
-              .when(has_number & (first >= 201) & (first <= 5000), F.lit("per day"))
-              .when(has_number & (first >= 5001), F.lit("per annum")))
-    no_text = (F.coalesce(title, F.lit("")) == "") & (F.coalesce(description, F.lit("")) == "")
-    both_zero = F.coalesce((mn == 0) & (mx == 0), F.lit(False))
-    return F.when(no_text | both_zero, F.lit(None).cast("string")).otherwise(result)
-
-
-def _truthy_or(payload: Column, parsed: Column) -> Column:
-    """payload unless it is null or zero, else parsed."""
-    return F.when(payload.isNotNull() & (payload != 0), payload.cast("double")).otherwise(parsed)
+    too_large = F.lit(False)
+    for period, most in LARGEST_STATED.items():
+        too_large = F.when(stated == period, amount > most).otherwise(too_large)
+    by_amount = F.lit("per annum")
+    for period, most in reversed(LARGEST.items()):
+        by_amount = F.when(amount <= most, F.lit(period)).otherwise(by_amount)
+    return (F.when(stated.isNotNull() & ~F.coalesce(too_large, F.lit(False)), stated)
+            .when(amount > 0, by_amount))
 
 
 def annualize(amount: Column, period: Column,
@@ -230,24 +136,25 @@ def annualize(amount: Column, period: Column,
 def salary_columns(df: DataFrame, title: str = "job_title", description: str = "job_description",
                    payload_min: str = "payload_min", payload_max: str = "payload_max",
                    factors: Mapping[str, int] = config.ANNUAL_FACTORS) -> DataFrame:
-    """Add parsed_min/parsed_max, salary_type and annual salary_min/salary_max.
+    """Add parsed_min, parsed_max, parsed_currency, salary_type and the annual
+    salary_min and salary_max.
 
-    Payload amounts must be decimal columns.  The annual amount of a bound is
-    the payload value when not null (zero included), else the parsed value.
+    Payload amounts must be decimal columns.  A bound is the payload value when
+    that is not null (zero included), else the value read from the text.
     """
     out = with_parsed_salary(df, description, "_parsed")
     out = (out.withColumn("parsed_min", F.col("_parsed.lo"))
            .withColumn("parsed_max", F.col("_parsed.hi"))
            .withColumn("parsed_currency", F.col("_parsed.currency"))
-           .drop("_parsed"))
-    out = out.withColumn("_ptext", posting_text(F.col(title), F.col(description)))
-    out = out.withColumn("salary_type", pay_period(
-        F.col(title), F.col(description),
-        _truthy_or(F.col(payload_min), F.col("parsed_min")),
-        _truthy_or(F.col(payload_max), F.col("parsed_max")), text=F.col("_ptext"))).drop("_ptext")
-    amount_min = F.coalesce(F.col(payload_min).cast("decimal(30,10)"),
-                            F.col("parsed_min").try_cast("decimal(30,10)"))
-    amount_max = F.coalesce(F.col(payload_max).cast("decimal(30,10)"),
-                            F.col("parsed_max").try_cast("decimal(30,10)"))
-    return (out.withColumn("salary_min", annualize(amount_min, F.col("salary_type"), factors))
-            .withColumn("salary_max", annualize(amount_max, F.col("salary_type"), factors)))
+           .withColumn("_stated", F.col("_parsed.period")).drop("_parsed"))
+
+    def bound(payload: str, parsed: str) -> Column:
+        return F.coalesce(F.col(payload).cast("decimal(30,10)"), F.col(parsed).try_cast("decimal(30,10)"))
+
+    low, high = bound(payload_min, "parsed_min"), bound(payload_max, "parsed_max")
+    amount = F.coalesce(F.when(low > 0, low), F.when(high > 0, high))
+    zero = (F.coalesce(low, high) == 0) & amount.isNull()
+    out = out.withColumn("salary_type", F.when(F.coalesce(zero, F.lit(False)), F.lit(None))
+                         .otherwise(pay_period(F.col("_stated"), amount)))
+    return (out.withColumn("salary_min", annualize(low, F.col("salary_type"), factors))
+            .withColumn("salary_max", annualize(high, F.col("salary_type"), factors)).drop("_stated"))

@@ -1,64 +1,65 @@
-"""Salary range, pay period and annual amount on hand-traced descriptions."""
+"""Pay read from descriptions.  All texts are made up for the tests."""
 
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from jobsift.operators.salary import salary_columns, salary_from_text, with_parsed_salary
+from jobsift.operators.salary import salary_columns, with_parsed_salary
 
-RANGES = [
-    ("Salary: £40,000 - £50,000", 40000, 50000, "GBP"),
-    ("&#163;45k to &#163;55k", 45000, 55000, "GBP"),
-    ("£40-50k", 40, 50000, "GBP"),
-    ("between 60k and 50k", 50000, 60000, None),
-    ("from 30k up to 35k", 30000, 35000, None),
-    ("up to £60,000", 60000, 60000, "GBP"),
-    ("up to £50000", 500, 500, "GBP"),
-    ("up to 25 days holiday", 25, 25, None),
-    ("from 45k", 45000, 45000, None),
-    ("Lead Engineer - £75,000", 75000, 75000, "GBP"),
-    ("£70,000 base or £65,000 remote", 65000, 70000, "GBP"),
-    ("£55,000 plus 10% bonus", None, None, "GBP"),
-    ("£50 000 - £60 000", None, None, "GBP"),
-    ("£12.50 - £15.00 per hour", None, None, "GBP"),
-    ("Paid per annum, competitive", None, None, "GBP"),
-    ("", None, None, None),
-    (None, None, None, None),
+TEXTS = [
+    ("Salary: £40,000 - £50,000 per annum.", 40000, 50000, "GBP", "per annum"),
+    ("&#163;45k to &#163;55k plus benefits", 45000, 55000, "GBP", None),
+    ("£40-50k depending on experience", 40000, 50000, "GBP", None),
+    ("We offer between 60k and 50k.", 50000, 60000, None, None),
+    ("Pay from 30k up to 35k.", 30000, 35000, None, None),
+    ("Up to £60,000 DOE", 60000, 60000, "GBP", None),
+    ("up to £50000", 50000, 50000, "GBP", None),
+    ("Salary from 45k. Up to 25 days holiday", 45000, 45000, None, None),
+    ("up to 25 days holiday", None, None, None, None),
+    ("Lead Engineer x2 - £75,000 Must have SQL", 75000, 75000, "GBP", None),
+    ("£70,000 base or £65,000 for the remote version.", 65000, 70000, "GBP", None),
+    ("£55,000 plus 10% bonus", 55000, 55000, "GBP", None),
+    ("£50 000 - £60 000.", 50000, 60000, "GBP", None),
+    ("£82,000&nbsp;&ndash;&nbsp;£83,000 pa.", 82000, 83000, "GBP", "per annum"),
+    ("£12.50 - £15.00 per hour.", 12.5, 15, "GBP", "per hour"),
+    ("£57 p/h. Outside IR35", 57, 57, "GBP", "per hour"),
+    ("Day rate £730. Learning budget of £1,500 a year.", 730, 730, "GBP", "per day"),
+    ("Learning budget of £1,500 a year.", None, None, None, None),
+    ("A £2,000 bonus and £3m turnover", None, None, None, None),
+    ("x" * 5000 + ". £880 per day outside IR35.", 880, 880, "GBP", "per day"),
+    ("Competitive salary, reviewed annually. Join 3 analysts in 2025", None, None, None, None),
 ]
 
 
-def test_salary_from_text(spark):
-    df = spark.createDataFrame([(i, t) for i, (t, *_) in enumerate(RANGES)], "i int, d string")
-    stepped = {r["i"]: r for r in with_parsed_salary(df, "d", "s").select("i", "s.*").collect()}
-    single = {r["i"]: r for r in df.select("i", salary_from_text(F.col("d")).alias("s"))
-              .select("i", "s.*").collect()}
-    for i, (text, lo, hi, currency) in enumerate(RANGES):
-        for row in (stepped[i], single[i]):
-            assert (row["lo"], row["hi"], row["currency"]) == (lo, hi, currency), text
+def test_amounts_in_texts(spark):
+    df = spark.createDataFrame([(i, t[0]) for i, t in enumerate(TEXTS)] + [(90, ""), (91, None)], "i int, d string")
+    got = {r["i"]: r["s"] for r in with_parsed_salary(df, "d", "s").collect()}
+    assert {TEXTS[i][0][-60:]: tuple(got[i]) for i in range(len(TEXTS))} == {t[0][-60:]: t[1:] for t in TEXTS}
+    assert got[90] is None and got[91] is None
 
 
 PERIODS = [
-    ("£25 per hour", 25, "per hour", Decimal("48750")),
-    ("£500 per day", 500, "per day", Decimal("130000")),
-    ("£900 per week", 900, "per week", Decimal("46800")),
-    ("£3,000 per month", 3000, "per month", Decimal("3000")),
-    ("£60,000 per day", 60000, "per annum", Decimal("60000")),
-    ("Reviewed annually", None, "per annum", None),
-    ("Great team", 50, "per hour", Decimal("97500")),
-    ("Great team", 5000, "per day", Decimal("1300000")),
-    ("Great team", 5001, "per annum", Decimal("5001")),
-    ("Great team", 0, None, Decimal("0")),
-    ("Join 3 analysts", None, "per hour", None),
+    ("£25 per hour", 25, "per hour", "48750"),
+    ("£500 per day", 500, "per day", "130000"),
+    ("£900 per week", 900, "per week", "46800"),
+    ("£3,000 per month", 3000, "per month", "3000"),
+    ("£300 per day", 60000, "per annum", "60000"),
+    ("Join 3 analysts, reviewed annually", None, None, None),
+    ("Great team", 50, "per hour", "97500"),
+    ("Great team", 450, "per day", "117000"),
+    ("Great team", 2500, "per month", "2500"),
+    ("Great team", 30000, "per annum", "30000"),
+    ("£20 per hour", 0, None, "0"),
+    ("£20 per hour", None, "per hour", "39000"),
 ]
 
 
-def test_period_and_annual(spark):
+def test_periods_and_annual_amounts(spark):
     df = spark.createDataFrame([(i, "Data Analyst", t, a) for i, (t, a, *_) in enumerate(PERIODS)],
                                "i int, job_title string, job_description string, a int")
     df = df.select("*", F.col("a").cast("decimal(30,10)").alias("payload_min"),
                    F.col("a").cast("decimal(30,10)").alias("payload_max"))
     rows = {r["i"]: r for r in salary_columns(df).collect()}
-    for i, (text, amount, period, annual) in enumerate(PERIODS):
-        row = rows[i]
-        assert row["salary_type"] == period, text
-        assert row["salary_min"] == annual and row["salary_max"] == annual, text
+    for i, (text, _, period, annual) in enumerate(PERIODS):
+        annual = annual and Decimal(annual)
+        assert (rows[i]["salary_type"], rows[i]["salary_min"], rows[i]["salary_max"]) == (period, annual, annual), text

@@ -37,3 +37,14 @@ def test_categories_are_case_sensitive(spark):
     df = spark.createDataFrame([("SQL",), ("sql",), ("kubernetes",)], "skill string")
     got = [r[1] for r in skills.skill_categorize(df).collect()]
     assert got == ["programming_languages", "databases", "uncategorized"]
+
+
+def test_levels_need_whole_words(spark):
+    """Words inside other words grade nothing."""
+    rows = skills.skill_context(_postings(spark, [
+        "We use git and Java. Senior digital lead, preferably JavaScript.",
+        "Must have Python. Tableau is welcome", "Deep knowledge of Spark is required"])).collect()
+    got = {(r["job_id"], r["skill"]): (r["importance_level"], r["proficiency_level"]) for r in rows}
+    assert got["0", "git"] == got["0", "java"] == ("unknown", "unknown")
+    assert got["1", "python"] == ("essential", "unknown") and got["1", "tableau"] == ("nice_to_have", "unknown")
+    assert got["2", "spark"] == ("essential", "expert")
