@@ -21,6 +21,7 @@ from jobsift.operators import attributes as attr
 from jobsift.plans import pipeline
 from jobsift.session import ensure_utc, new_output_dir, shared_root, write_table
 from jobsift.sources import captures, landing as landing_source
+from jobsift.streaming.incremental import incremental_ingest as stream_ingest
 
 KEY = ["source_name", "job_id"]
 
@@ -45,12 +46,14 @@ _WRITTEN: dict[tuple[str, str, str, str], str] = {}
 
 
 def _materialized(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
-    """A derived table written once per input folder and session, then read
-    back.  Later jobs read the written table, which keeps their plans small
-    and stops filters on derived columns from re-running the derivation."""
-    raw = os.path.join(folder, "raw_jobs.parquet")
-    stamp = str(os.path.getmtime(raw)) if os.path.exists(raw) else ""
-    key = (shared_root(spark), os.path.abspath(folder), name, stamp)
+    """A derived table written once for each state of the landing table, then
+    read back.  Later jobs read the written table, which keeps their plans
+    small and stops filters on derived columns from re-running the derivation.
+    The state is that of the files as Spark lists them, in any store."""
+    files = _read(spark, folder, "raw_jobs").select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    stamp = str(files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("*").cast("decimal(20,0)"))).first())
+    key = (shared_root(spark), folder, name, stamp)
     path = _WRITTEN.get(key)
     if path is None:
         path = new_output_dir(spark, name)
@@ -203,10 +206,9 @@ def duplicate_cleanup(spark, folder):
 # ------------------------------------------------------------ attributes
 
 def salary_extract(spark, folder):
-    flat = _latest_flat(spark, folder)
-    s = sal.salary_from_text(F.col("job_description"))
-    return flat.select(*KEY, s.getField("lo").alias("salary_min"), s.getField("hi").alias("salary_max"),
-                       s.getField("currency").alias("currency"))
+    out = sal.with_parsed_salary(_latest_flat(spark, folder), "job_description", "pay")
+    return out.select(*KEY, F.col("pay.lo").alias("salary_min"), F.col("pay.hi").alias("salary_max"),
+                      "pay.currency", "pay.period")
 
 
 def salary_period(spark, folder):
@@ -469,6 +471,15 @@ def skill_salary_profile(spark, folder):
     return quality.skill_salary_profile(facts.with_measures(staged), skills.skill_extract(staged))
 
 
+def incremental_ingest(spark, folder):
+    """Ingest ``job_pages`` as a stream of files, from the first one."""
+    # As a pattern, the path may be a file or a folder of files.
+    return stream_ingest(
+        spark, f"{folder}/job_pages.parque[t]", *(_read(spark, folder, t) for t in (
+            "search_runs", "job_details", "blocked_jobs", "raw_jobs")),
+        new_output_dir(spark, "incremental"))
+
+
 # ------------------------------------------------------------ title model
 
 def _tag(folder: str) -> str:
@@ -504,6 +515,10 @@ def title_model_evaluation(spark, folder):
 
 
 def ml_ingest_filter(spark, folder):
+    """Posting copies that the title model keeps; the word rule decides when
+    no staged title exists to train a model on."""
+    if _staged(spark, folder).isEmpty():
+        return relevance.ml_ingest_filter(_scan(spark, folder), None, None)
     model, vocab = _model(spark, folder)
     return relevance.ml_ingest_filter(_scan(spark, folder), model, vocab, enabled=True)
 

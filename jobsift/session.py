@@ -75,3 +75,16 @@ def write_table(df: DataFrame, path: str, partitions: int | None = None) -> None
     """Write a table as Parquet to a path nobody is reading from."""
     out = df.repartition(partitions) if partitions else df
     out.write.mode("errorifexists").parquet(path)
+
+
+def complete_tables(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the fully written tables in a folder, sorted.  Asks the store
+    that Spark writes to, so it sees HDFS and object storage too."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(path):
+        return []
+    found = [f.getPath() for f in store.listStatus(path)]
+    done = "_SUCCESS"
+    return sorted(p.getName() for p in found
+                  if store.exists(spark._jvm.org.apache.hadoop.fs.Path(p, done)))
