@@ -21,7 +21,7 @@ WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 EPOCHS = 2
 #: Documents of a source that one task adds up in order.
-RUN = 50_000
+RUN = 2_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
