@@ -1,8 +1,10 @@
 """Posting measures, dimension keys and the two fact tables.
 
-Dimensions are small next to the postings, so their joins are left joins the
-planner can broadcast by measured size.  The salary band join is an equi-join
-on the band start with the range test kept as a residual condition; age and
+Dimensions are written before they are joined, so that the planner knows their
+sizes: those of a few labels are broadcast, and postings are shuffled only for
+a dimension that has outgrown the broadcast limit, never on a handful of values.
+The salary band join is an equi-join on the band start with the range test kept
+as a residual condition; age and
 demand bands are fixed five-row tables, applied as ``when`` chains built from
 the same settings instead of a theta join.
 """
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from jobsift import config
 from jobsift.operators import dimensions as dims
 from jobsift.operators.merge import instant
+from jobsift.session import saved
 
 FACT_COLUMNS = [
     "job_id", "job_title", "job_url", "employer_id", "location_id", "source_name",
@@ -112,6 +115,8 @@ def with_dimension_keys(measured: DataFrame, staging: DataFrame,
     contract = dims.dim_contract(staging).withColumnRenamed("contract_type", "_ct") \
         .withColumnRenamed("working_pattern", "_wp")
     stype = dims.dim_salarytype(staging).withColumnRenamed("salary_type", "_st")
+    employer, location, source, seniority, contract, stype = (
+        saved(d, "dimension") for d in (employer, location, source, seniority, contract, stype))
     keyed = (
         measured
         .withColumn("_src", dims.source_key_value(F.col("source_name"), default_source))
@@ -138,7 +143,7 @@ def dimension_keys(staging: DataFrame, as_of: dt.datetime | None = None) -> Data
 
 def salary_band_join(staging: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     measured = with_measures(staging, as_of)
-    return with_band_keys(measured, dims.dim_salaryband(staging)).select(
+    return with_band_keys(measured, saved(dims.dim_salaryband(staging), "dimension")).select(
         "source_name", "job_id", "salary_average", F.col("salaryband_key").cast("int"))
 
 
@@ -161,7 +166,7 @@ def fact_jobs(staging: DataFrame, as_of: dt.datetime | None = None,
     """One row per staged posting: measures, natural keys and nine keys."""
     measured = with_measures(staging, as_of)
     keyed = with_dimension_keys(measured, staging, default_source)
-    banded = with_band_keys(keyed, dims.dim_salaryband(staging))
+    banded = with_band_keys(keyed, saved(dims.dim_salaryband(staging), "dimension"))
     return banded.select(
         "job_id", "job_title", "job_url", "employer_id", "location_id",
         F.col("_src").alias("source_name"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift import config, schemas
@@ -25,42 +25,8 @@ def fields(posting: Column) -> Column:
     return F.from_json(posting, schemas.POSTING_FIELDS)
 
 
-def with_fields(scan: DataFrame) -> DataFrame:
-    """Parse the posting once into a struct column ``p``."""
-    return scan.withColumn("p", fields(F.col("posting")))
-
-
-def run_settings(search_runs: DataFrame) -> DataFrame:
-    """The per-run rule settings: look-back, cap and start instant."""
-    return search_runs.select(
-        "run_id", "posted_by_days", "max_results",
-        F.col("started_at").alias("run_started_at"),
-    )
-
-
 # ----------------------------------------------------------------- run rules
 
-def result_cap(scan: DataFrame, search_runs: DataFrame) -> DataFrame:
-    """Keep whole pages until a run's max_results is reached.
-
-    The cap is checked between pages: a page is kept when the rows of the
-    run's earlier pages total less than the cap, so the page that reaches it is
-    kept whole.  A cap of 0 keeps everything.  The running total is computed
-    over one small row per page; posting rows only take part in a join.
-    """
-    per_page = scan.groupBy("run_id", "page").agg(F.count(F.lit(1)).alias("rows"))
-    ordered = Window.partitionBy("run_id").orderBy("page").rowsBetween(
-        Window.unboundedPreceding, -1)
-    kept_pages = (
-        per_page.join(search_runs.select("run_id", "max_results"), "run_id", "left")
-        .withColumn("before", F.coalesce(F.sum("rows").over(ordered), F.lit(0)))
-        .filter((F.coalesce(F.col("max_results"), F.lit(0)) == 0)
-                | (F.col("before") < F.col("max_results")))
-        .select("run_id", "page")
-    )
-    return scan.join(kept_pages, ["run_id", "page"], "left_semi")
-
-
 def posted_window(scan: DataFrame, search_runs: DataFrame) -> DataFrame:
     """Keep copies posted within the run's look-back of N days (0 keeps all).
 
@@ -244,8 +210,7 @@ def landing_rows(scan: DataFrame, search_runs: DataFrame, keep: Sequence[str] =
     Title, employer and location take the first non-empty of their fallback
     field names, unchanged.  ``raw`` is the posting JSON and ``ingested_at``
     the run's start (or the column named by ``ingested_at``).  ``keep`` lists
-    extra input columns to carry.  Use ``missing_id_count`` for the dropped
-    copies.
+    extra input columns to carry.  The run funnel counts the dropped copies.
     """
     runs = search_runs.select("run_id", F.col("started_at").alias("_run_start"))
     p = fields(F.col("posting"))
@@ -271,11 +236,6 @@ def landing_rows(scan: DataFrame, search_runs: DataFrame, keep: Sequence[str] =
     )
 
 
-def missing_id_count(scan: DataFrame) -> DataFrame:
-    """Copies per run dropped from landing for a missing advert id."""
-    return scan.groupBy("run_id").agg(F.count_if(F.col("job_id").isNull()).alias("missing_id"))
-
-
 def batch_dedupe(rows: DataFrame) -> DataFrame:
     """Within each run keep the last-arriving copy of every key.
 

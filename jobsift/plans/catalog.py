@@ -9,6 +9,7 @@ checkpoint folder, each in a folder of its own.
 from __future__ import annotations
 
 import hashlib
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +20,12 @@ from jobsift.operators import facts, merge, postings, quality, relevance, skills
 from jobsift.operators import salary as sal
 from jobsift.operators import attributes as attr
 from jobsift.plans import pipeline
-from jobsift.session import ensure_utc, new_output_dir, shared_root, write_table
+from jobsift.session import ensure_utc, new_output_dir, saved, shared_root, write_table
 from jobsift.sources import captures, landing as landing_source
 from jobsift.streaming.incremental import incremental_ingest as stream_ingest
 
 KEY = ["source_name", "job_id"]
+LOG = logging.getLogger(__name__)
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -99,9 +101,7 @@ def job_detail_scan(spark, folder):
 def posting_quarantine(spark, folder):
     q = captures.posting_quarantine(_read(spark, folder, "job_pages"),
                                     _read(spark, folder, "search_runs"))
-    path = new_output_dir(spark, "quarantine")
-    write_table(q, path)
-    return spark.read.parquet(path)
+    return saved(q, "quarantine").drop("rejected")
 
 
 def conform_table(spark, folder):
@@ -112,7 +112,8 @@ def conform_table(spark, folder):
 
 
 def result_cap(spark, folder):
-    return postings.result_cap(_scan(spark, folder), _read(spark, folder, "search_runs"))
+    return captures.capped_page_scan(_read(spark, folder, "job_pages"),
+                                     _read(spark, folder, "search_runs"))
 
 
 def posted_window(spark, folder):
@@ -174,7 +175,7 @@ def landing_upsert(spark, folder):
 
 def staging_upsert(spark, folder):
     old, _ = _initial(spark, folder)
-    new_rows = staging.staging_rows(_upserted_landing(spark, folder))
+    new_rows = saved(staging.staging_rows(_upserted_landing(spark, folder)), "staging-rows")
     path = new_output_dir(spark, "staging")
     write_table(merge.staging_upsert(old, new_rows), path)
     return spark.read.parquet(path)
@@ -183,24 +184,34 @@ def staging_upsert(spark, folder):
 def skills_upsert(spark, folder):
     _, old_skills = _initial(spark, folder)
     new_staging = staging_upsert(spark, folder)
+    new_rows = saved(skills.job_skill_rows(new_staging), "skill-rows")
     path = new_output_dir(spark, "skills")
-    write_table(merge.skills_upsert(old_skills, skills.job_skill_rows(new_staging)), path)
+    write_table(merge.skills_upsert(old_skills, new_rows), path)
     return spark.read.parquet(path)
 
 
+def _rewritten(name: str, old: DataFrame, new: DataFrame) -> DataFrame:
+    """A table written anew without some of its rows, whose number is logged."""
+    table = saved(new, name)
+    LOG.info("%s: %d rows removed", name, old.count() - table.count())
+    return table
+
+
 def expired_purge(spark, folder):
     staged = _staged(spark, folder)
-    kept = merge.expired_purge(staged)
-    path = new_output_dir(spark, "staging-purged")
-    write_table(kept, path)
-    return spark.read.parquet(path).select("source_name", "job_id", "job_title", "expires_at")
+    kept = _rewritten("staging", staged, merge.expired_purge(staged))
+    return kept.select("source_name", "job_id", "job_title", "expires_at")
 
 
 def duplicate_cleanup(spark, folder):
-    cleaned = merge.duplicate_cleanup(_read(spark, folder, "raw_jobs"))
-    path = new_output_dir(spark, "landing-clean")
-    write_table(cleaned, path)
-    return spark.read.parquet(path)
+    """Landing, staging and skills without repeated keys; returns landing."""
+    raw = _read(spark, folder, "raw_jobs")
+    staged, skill_table = _initial(spark, folder)
+    _rewritten("staging", staged, merge.keep_latest(
+        staged, merge.LANDING_KEY, ["updated_at", "staging_id"]))
+    _rewritten("skills", skill_table, merge.keep_latest(
+        skill_table, merge.SKILL_KEY, ["extracted_at", "id"]))
+    return _rewritten("landing", raw, merge.duplicate_cleanup(raw))
 
 
 # ------------------------------------------------------------ attributes
@@ -368,7 +379,7 @@ def demand_band_join(spark, folder):
 
 def fact_jobs(spark, folder):
     staged, _ = _initial(spark, folder)
-    return facts.fact_jobs(staged)
+    return saved(facts.fact_jobs(staged), "fact-jobs")
 
 
 def fact_job_skill_pairs(spark, folder):
@@ -523,7 +534,6 @@ def ml_ingest_filter(spark, folder):
     return relevance.ml_ingest_filter(_scan(spark, folder), model, vocab, enabled=True)
 
 
-
 # ------------------------------------------------------------ reference SQL
 
 SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")

@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift import config, schemas
+from jobsift.functions.dates import parse_posting_date
 from jobsift.operators import dimensions as dims
 from jobsift.operators import facts, merge, postings, quality, relevance, skills, staging
-from jobsift.session import new_output_dir, write_table
-from jobsift.sources.captures import job_detail_scan, search_page_scan
+from jobsift.session import new_output_dir, saved, write_table
+from jobsift.sources.captures import capped_page_scan, job_detail_scan
 
 FUNNEL_COLUMNS = ["run_id", "fetched", "title_kept", "expired", "blocked", "needs_detail",
                   "enriched", "failed", "missing_id", "landed", "staged"]
@@ -60,7 +61,7 @@ def run_batch(job_pages: DataFrame, search_runs: DataFrame, job_details: DataFra
     blocked), ``merged`` (detail overlay), ``landing`` (landing rows) and
     ``batch`` (one row per run and key).
     """
-    scanned = postings.result_cap(search_page_scan(job_pages, search_runs), search_runs)
+    scanned = capped_page_scan(job_pages, search_runs)
     if title_model is not None:
         model, vocab = title_model
         keys = relevance.ml_ingest_filter(scanned, model, vocab, True, threshold,
@@ -79,51 +80,67 @@ def run_batch(job_pages: DataFrame, search_runs: DataFrame, job_details: DataFra
 
 
 def run_funnel(job_pages: DataFrame, search_runs: DataFrame, job_details: DataFrame,
-               blocked_jobs: DataFrame, rules: Rules = Rules()) -> DataFrame:
+               blocked_jobs: DataFrame, rules: Rules = Rules(),
+               title_model: tuple[DataFrame, DataFrame] | None = None,
+               threshold: float = config.INGEST_THRESHOLD) -> DataFrame:
     """Per search run, the copies surviving each ingest stage.
 
-    All counts are one grouped aggregation per stage, joined on run_id; runs
-    that scanned nothing report zeros.
+    The pages are read once and every copy carries a flag per stage.  Copies
+    are counted per advert, then adverts per run, so that a large run is spread
+    over many tasks.  Runs that scanned nothing report zeros.
     """
-    b = run_batch(job_pages, search_runs, job_details, blocked_jobs, rules)
-
-    def count(df: DataFrame, name: str, cond=None) -> DataFrame:
-        agg = F.count(F.lit(1)) if cond is None else F.count_if(cond)
-        return df.groupBy("run_id").agg(agg.alias(name))
-
-    last = b["batch"]
-    p = postings.fields(F.col("raw"))
-    staged = last.filter(p.getField("jobTitle").isNotNull() & p.getField("jobDescription").isNotNull()
-                         & postings.title_passes(p.getField("jobTitle"), rules.include, rules.exclude))
-    parts = [
-        count(b["scanned"], "fetched"),
-        count(b["kept"], "title_kept"),
-        count(b["live"], "_live"),
-        count(b["allowed"], "_allowed"),
-        count(b["merged"], "needs_detail", F.col("needs_detail")),
-        count(b["merged"], "enriched", F.col("enriched")),
-        count(b["merged"], "missing_id", F.col("job_id").isNull()),
-        count(last, "landed"),
-        _count_by_run(staged, "staged"),
-    ]
-    out = search_runs.select("run_id")
-    for p in parts:
-        out = out.join(p, "run_id", "left")
-    def z(c: str) -> F.Column:
-        return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
-
-    return out.select(
-        "run_id", z("fetched").alias("fetched"), z("title_kept").alias("title_kept"),
-        (z("title_kept") - z("_live")).alias("expired"),
-        (z("_live") - z("_allowed")).alias("blocked"),
-        z("needs_detail").alias("needs_detail"), z("enriched").alias("enriched"),
-        (z("needs_detail") - z("enriched")).alias("failed"),
-        z("missing_id").alias("missing_id"), z("landed").alias("landed"),
-        z("staged").alias("staged"))
-
-
-def _count_by_run(df: DataFrame, name: str) -> DataFrame:
-    return df.groupBy("run_id").agg(F.count(F.lit(1)).alias(name))
+    copies = postings.truncation_flags(capped_page_scan(job_pages, search_runs))
+    p = postings.fields(F.col("posting"))
+    if title_model is None:
+        passes = postings.title_passes(postings.posting_title(F.col("posting")),
+                                       rules.include, rules.exclude)
+    else:
+        passes = F.col("_scored").isNotNull()
+        place = ["run_id", "page", "pos"]
+        scored = relevance.ml_ingest_filter(copies, *title_model, True, threshold)
+        copies = copies.join(scored.select(*place, F.lit(True).alias("_scored")), place, "left")
+    runs = search_runs.select("run_id", F.col("started_at").alias("_start"))
+    blocked = blocked_jobs.select("job_id").distinct().withColumn("_blocked", F.lit(True))
+    details = (job_detail_scan(job_details).groupBy("run_id", "job_id")
+               .agg(F.coalesce(F.max(F.length("description")), F.lit(0)).alias("_detail")))
+    expires = parse_posting_date(p.getField("expirationDate"))
+    flagged = (
+        copies.join(runs, "run_id", "left").join(blocked, "job_id", "left")
+        .join(details, ["run_id", "job_id"], "left")
+        .select("run_id", "source_name", "job_id", "page", "pos", "needs_detail", "_detail",
+                passes.alias("kept"),
+                F.coalesce(expires.isNull() | (expires >= F.col("_start")), F.lit(False)).alias("_live"),
+                F.col("_blocked").isNull().alias("_open"),
+                p.getField("jobDescription").isNotNull().alias("_described"),
+                (p.getField("jobTitle").isNotNull()
+                 & postings.title_passes(p.getField("jobTitle"), rules.include, rules.exclude))
+                .alias("_titled"))
+    )
+    kept, live = F.col("kept"), F.col("kept") & F.col("_live")
+    left = live & F.col("_open")
+    enriched = left & F.col("needs_detail") & F.col("_detail").isNotNull()
+    complete = F.col("_titled") & (
+        F.col("_described") | (enriched & (F.coalesce(F.col("_detail"), F.lit(0)) > 0)))
+    has_id = F.col("job_id").isNotNull()
+    adverts = flagged.groupBy("run_id", "source_name", "job_id").agg(
+        F.count(F.lit(1)).alias("fetched"),
+        F.count_if(kept).alias("title_kept"),
+        F.count_if(kept & ~live).alias("expired"),
+        F.count_if(live & ~left).alias("blocked"),
+        F.count_if(left & F.col("needs_detail")).alias("needs_detail"),
+        F.count_if(enriched).alias("enriched"),
+        F.count_if(left).alias("_left"),
+        F.max_by(complete, F.when(left, F.struct("page", "pos"))).alias("_complete"),
+    ).withColumns({
+        "failed": F.col("needs_detail") - F.col("enriched"),
+        "missing_id": F.when(has_id, 0).otherwise(F.col("_left")),
+        "landed": (has_id & (F.col("_left") > 0)).cast("int"),
+        "staged": (has_id & F.coalesce(F.col("_complete"), F.lit(False))).cast("int"),
+    })
+    counts = FUNNEL_COLUMNS[1:]
+    per_run = adverts.groupBy("run_id").agg(*[F.sum(c).alias(c) for c in counts])
+    return search_runs.select("run_id").join(per_run, "run_id", "left").select(
+        "run_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
 
 
 # ------------------------------------------------------------------ restage
@@ -139,12 +156,12 @@ def restage(landing: DataFrame, as_of: dt.datetime | None = None, rules: Rules =
     if old_staging is None:
         new_staging = merge.initial_staging(rows, _ts(as_of))
     else:
-        new_staging = merge.staging_upsert(old_staging, rows, as_of)
+        new_staging = merge.staging_upsert(old_staging, saved(rows, "staging-rows"), as_of)
     skill_rows = skills.job_skill_rows(new_staging, rules.skill_groups, rules.skill_aliases)
     if old_skills is None:
         new_skills = merge.initial_skills(skill_rows, _ts(as_of))
     else:
-        new_skills = merge.skills_upsert(old_skills, skill_rows, as_of)
+        new_skills = merge.skills_upsert(old_skills, saved(skill_rows, "skill-rows"), as_of)
     return new_staging, new_skills
 
 
@@ -167,13 +184,16 @@ class IngestResult:
     landing: DataFrame
     staging: DataFrame
     skills: DataFrame
+    reports: DataFrame
     folder: str
 
 
 def ingest_run(spark: SparkSession, job_pages: DataFrame, search_runs: DataFrame,
                job_details: DataFrame, blocked_jobs: DataFrame, landing: DataFrame,
                rules: Rules = Rules(), title_model: tuple[DataFrame, DataFrame] | None = None,
-               folder: str | None = None, incremental_derive: bool = True) -> IngestResult:
+               folder: str | None = None, incremental_derive: bool = True,
+               old_staging: DataFrame | None = None,
+               old_skills: DataFrame | None = None) -> IngestResult:
     """Apply every captured run in order of started_at, then run_id.
 
     Per run: merge its batch into landing; restage and merge staging and
@@ -185,12 +205,14 @@ def ingest_run(spark: SparkSession, job_pages: DataFrame, search_runs: DataFrame
     With ``incremental_derive`` the text rules run only on the keys a run
     landed; every other key reuses its derived staging and skill rows from the
     previous run, which gives the same tables as re-deriving everything.
+
+    ``old_staging`` and ``old_skills`` continue the tables of an earlier call.
     """
     folder = folder or new_output_dir(spark, "ingest")
     batch = run_batch(job_pages, search_runs, job_details, blocked_jobs, rules, title_model)
     batch_path = os.path.join(folder, "batch")
-    write_table(batch["batch"].repartition("run_id"), batch_path)
-    batches = spark.read.parquet(batch_path)
+    batch["batch"].write.partitionBy("run_id").parquet(batch_path)
+    batches = spark.read.schema(batch["batch"].schema).parquet(batch_path)
     order = (search_runs.orderBy("started_at", "run_id")
              .select("run_id", F.date_format("started_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("t"))
              .collect())
@@ -198,8 +220,8 @@ def ingest_run(spark: SparkSession, job_pages: DataFrame, search_runs: DataFrame
         F.count(F.lit(1)).alias("n")).collect()}
 
     current_landing = merge.duplicate_cleanup(landing)
-    current_staging = None
-    current_skills = None
+    current_staging = old_staging
+    current_skills = old_skills
     derived = None          # staging rows of every landing key passing the rules
     derived_skills = None   # skill rows of the derived staging rows, by key
     purged: dict[int, int] = {}
@@ -255,14 +277,17 @@ def ingest_run(spark: SparkSession, job_pages: DataFrame, search_runs: DataFrame
         current_staging = spark.read.parquet(os.path.join(base, "staging"))
         purged[run_id] = merged.count() - current_staging.count()
 
-    funnel = run_funnel(job_pages, search_runs, job_details, blocked_jobs, rules)
+    funnel = run_funnel(job_pages, search_runs, job_details, blocked_jobs, rules, title_model)
     purge_df = spark.createDataFrame(list(purged.items()), "run_id bigint, purged bigint")
     runs = funnel.join(purge_df, "run_id", "left").withColumn(
         "purged", F.coalesce(F.col("purged"), F.lit(0)).cast("bigint"))
     if current_staging is None:
         current_staging = spark.createDataFrame([], schemas.STAGING)
+    if current_skills is None:
         current_skills = spark.createDataFrame([], schemas.SKILLS)
-    return IngestResult(runs, current_landing, current_staging, current_skills, folder)
+    reports = quality.post_run_audit(spark, current_landing, current_staging, current_skills)
+    write_table(reports, os.path.join(folder, "quality-reports"))
+    return IngestResult(runs, current_landing, current_staging, current_skills, reports, folder)
 
 
 # ------------------------------------------------------------ star schema
@@ -308,9 +333,3 @@ def star_schema_refresh(spark: SparkSession, staging_table: DataFrame, skills_ta
         write_table(df, path)
         counts.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
-
-
-def audit_tables(landing: DataFrame, staged: DataFrame, skill_table: DataFrame,
-                 source: str = config.DEFAULT_SOURCE) -> DataFrame:
-    """The post-run quality reports over one set of tables."""
-    return quality.post_run_audit(landing.sparkSession, landing, staged, skill_table, source)

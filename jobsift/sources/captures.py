@@ -47,25 +47,39 @@ def scanned_fetches(job_pages: DataFrame) -> DataFrame:
     first later page with no results ends the run.  The result is one small row
     per scanned page, so the windows here never see posting data.
     """
-    meta = _page_meta(job_pages)
-    first_page = meta.groupBy("run_id").agg(F.min("page").alias("first_page"))
-    chosen = (
-        meta.filter("usable")
-        .groupBy("run_id", "page")
-        .agg(F.max_by(F.struct("page_fetch_id", "n_results"),
-                      F.struct("fetched_at", "page_fetch_id")).alias("f"))
-        .select("run_id", "page", "f.page_fetch_id", "f.n_results")
-    )
+    latest = F.when(F.col("usable"), F.struct("fetched_at", "page_fetch_id"))
+    pages = (_page_meta(job_pages).groupBy("run_id", "page")
+             .agg(F.max_by(F.struct("page_fetch_id", "n_results"), latest).alias("f"))
+             .select("run_id", "page", "f.*"))
     per_run = Window.partitionBy("run_id")
-    empty_after_first = (F.col("page") > F.col("first_page")) & (F.col("n_results") == 0)
+    ends = (F.col("page") > F.col("first_page")) & (F.col("n_results") == 0)
     return (
-        chosen.join(first_page, "run_id")
-        .withColumn("end_page", F.min(F.when(empty_after_first, F.col("page"))).over(per_run))
-        .filter(F.col("end_page").isNull() | (F.col("page") < F.col("end_page")))
+        pages.withColumn("first_page", F.min("page").over(per_run))
+        .withColumn("end_page", F.min(F.when(ends, F.col("page"))).over(per_run))
+        .filter(F.col("page_fetch_id").isNotNull()
+                & (F.col("end_page").isNull() | (F.col("page") < F.col("end_page"))))
         .select("page_fetch_id", "run_id", "page", "n_results")
     )
 
 
+def result_cap(fetches: DataFrame, search_runs: DataFrame) -> DataFrame:
+    """Keep whole pages until a run's max_results is reached.
+
+    ``fetches`` is ``scanned_fetches``.  The cap is checked between pages: a
+    page is kept when the run's earlier pages hold fewer results than the cap,
+    so the page that reaches it is kept whole.  A cap of 0 keeps everything.
+    """
+    earlier = Window.partitionBy("run_id").orderBy("page").rowsBetween(
+        Window.unboundedPreceding, -1)
+    cap = F.coalesce(F.col("max_results"), F.lit(0))
+    return (
+        fetches.withColumn("before", F.coalesce(F.sum("n_results").over(earlier), F.lit(0)))
+        .join(search_runs.select("run_id", "max_results").distinct(), "run_id", "left")
+        .filter((cap == 0) | (F.col("before") < cap))
+        .select(*fetches.columns)
+    )
+
+
 def _posting_rows(job_pages: DataFrame, fetches: DataFrame, search_runs: DataFrame) -> DataFrame:
     bodies = job_pages.select("page_fetch_id", "body").join(
         fetches.select("page_fetch_id", "run_id", "page"), "page_fetch_id", "inner")
@@ -102,6 +116,13 @@ def search_page_scan(job_pages: DataFrame, search_runs: DataFrame) -> DataFrame:
     return search_page_scan_with_fetch(job_pages, search_runs).select(*SCAN_COLUMNS)
 
 
+def capped_page_scan(job_pages: DataFrame, search_runs: DataFrame) -> DataFrame:
+    """``search_page_scan`` up to each run's max_results; bodies of pages
+    beyond it are not read as postings."""
+    fetches = result_cap(scanned_fetches(job_pages), search_runs)
+    return _posting_rows(job_pages, fetches, search_runs).select(*SCAN_COLUMNS)
+
+
 def job_detail_scan(job_details: DataFrame) -> DataFrame:
     """One typed row per successful detail fetch, keyed (run_id, job_id).
 
@@ -131,18 +152,21 @@ def posting_quarantine(job_pages: DataFrame, search_runs: DataFrame) -> DataFram
     Page-level items carry pos -1: 'http_error' for a non-200 status,
     'unreadable_body' for a 200 whose body is not an object with a results
     array.  Posting copies without an advert id are 'missing_id'.  Failed
-    fetches are listed even when a retry later succeeded.
+    fetches are listed even when a retry later succeeded.  ``rejected`` holds
+    the page body or posting as it came.
     """
     pages = job_pages.select(
         "page_fetch_id", "run_id", F.col("page").cast("int").alias("page"),
         F.lit(-1).alias("pos"),
         F.when(F.col("http_status") != 200, F.lit("http_error"))
         .when(~_readable_page(F.col("body")), F.lit("unreadable_body")).alias("reason"),
+        F.col("body").alias("rejected"),
     ).filter(F.col("reason").isNotNull())
     postings = (
         search_page_scan_with_fetch(job_pages, search_runs)
         .filter(F.col("job_id").isNull())
-        .select("page_fetch_id", "run_id", "page", "pos", F.lit("missing_id").alias("reason"))
+        .select("page_fetch_id", "run_id", "page", "pos", F.lit("missing_id").alias("reason"),
+                F.col("posting").alias("rejected"))
     )
     return pages.unionByName(postings)
 

@@ -30,12 +30,6 @@ def conform_landing(df: DataFrame) -> DataFrame:
     return conform(df, schemas.LANDING)
 
 
-def read_landing(spark: SparkSession, path: str) -> DataFrame:
-    """A landing table folder read under the declared schema, merging the
-    schemas of older and newer files."""
-    return conform_landing(spark.read.option("mergeSchema", "true").parquet(path))
-
-
 def declare_tables(spark: SparkSession, root: str) -> dict[str, str]:
     """Create the staging and skills tables under ``root`` when absent, empty;
     existing tables are left untouched.  Returns their paths."""

@@ -63,6 +63,19 @@ def test_fact_rows_equal_staging_rows(spark, folder):
     assert _dupes(fact, ["staging_id"]) == 0
 
 
+def test_postings_are_not_shuffled_on_a_few_labels(spark, folder):
+    staged, _ = pipeline.initial_tables(read_table(spark, folder, "raw_jobs"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        plan = facts.fact_jobs(staged)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    for label in ("_src", "_sen", "_ct", "_st", "_bucket"):
+        assert f"BroadcastHashJoin [{label}#" in plan or f"BroadcastHashJoin [cast({label}#" in plan
+        assert f"SortMergeJoin [{label}#" not in plan
+
+
 def test_restage_is_repeatable(spark, folder):
     raw = read_table(spark, folder, "raw_jobs")
     a, sa = pipeline.restage(raw)
