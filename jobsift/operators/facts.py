@@ -1,12 +1,12 @@
 """Posting measures, dimension keys and the two fact tables.
 
-Dimensions are written before they are joined, so that the planner knows their
-sizes: those of a few labels are broadcast, and postings are shuffled only for
-a dimension that has outgrown the broadcast limit, never on a handful of values.
+Seniority levels, salary types and salary bands are broadcast: the rules that
+write those columns know at most 55 values.  Other dimensions are written before
+they are joined, so that the planner knows their sizes; postings are shuffled
+only for a dimension that has outgrown the broadcast limit.
 The salary band join is an equi-join on the band start with the range test kept
-as a residual condition; age and
-demand bands are fixed five-row tables, applied as ``when`` chains built from
-the same settings instead of a theta join.
+as a residual condition; age and demand bands are fixed five-row tables, applied
+as ``when`` chains built from the same settings instead of a theta join.
 """
 
 from __future__ import annotations
@@ -90,7 +90,7 @@ def with_band_keys(measured: DataFrame, salary_bands: DataFrame) -> DataFrame:
     avg = F.col("salary_average")
     probe = measured.withColumn("_bucket", (F.floor(avg / width) * width))
     joined = probe.join(
-        bands,
+        F.broadcast(bands),
         (probe["_bucket"] == bands["_bs"]) & (avg >= bands["_bs"]) & (avg <= bands["_be"]),
         "left",
     ).drop("_bucket", "_bs", "_be")
@@ -115,8 +115,8 @@ def with_dimension_keys(measured: DataFrame, staging: DataFrame,
     contract = dims.dim_contract(staging).withColumnRenamed("contract_type", "_ct") \
         .withColumnRenamed("working_pattern", "_wp")
     stype = dims.dim_salarytype(staging).withColumnRenamed("salary_type", "_st")
-    employer, location, source, seniority, contract, stype = (
-        saved(d, "dimension") for d in (employer, location, source, seniority, contract, stype))
+    employer, location, source, contract = (
+        saved(d, "dimension") for d in (employer, location, source, contract))
     keyed = (
         measured
         .withColumn("_src", dims.source_key_value(F.col("source_name"), default_source))
@@ -127,9 +127,9 @@ def with_dimension_keys(measured: DataFrame, staging: DataFrame,
         .join(employer, "employer_id", "left")
         .join(location, "location_id", "left")
         .join(source, "_src", "left")
-        .join(seniority, "_sen", "left")
+        .join(F.broadcast(seniority), "_sen", "left")
         .join(contract, ["_ct", "_wp"], "left")
-        .join(stype, "_st", "left")
+        .join(F.broadcast(stype), "_st", "left")
     )
     return keyed
 
@@ -143,7 +143,7 @@ def dimension_keys(staging: DataFrame, as_of: dt.datetime | None = None) -> Data
 
 def salary_band_join(staging: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     measured = with_measures(staging, as_of)
-    return with_band_keys(measured, saved(dims.dim_salaryband(staging), "dimension")).select(
+    return with_band_keys(measured, dims.dim_salaryband(staging)).select(
         "source_name", "job_id", "salary_average", F.col("salaryband_key").cast("int"))
 
 
@@ -166,7 +166,7 @@ def fact_jobs(staging: DataFrame, as_of: dt.datetime | None = None,
     """One row per staged posting: measures, natural keys and nine keys."""
     measured = with_measures(staging, as_of)
     keyed = with_dimension_keys(measured, staging, default_source)
-    banded = with_band_keys(keyed, saved(dims.dim_salaryband(staging), "dimension"))
+    banded = with_band_keys(keyed, dims.dim_salaryband(staging))
     return banded.select(
         "job_id", "job_title", "job_url", "employer_id", "location_id",
         F.col("_src").alias("source_name"),

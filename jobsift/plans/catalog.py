@@ -64,9 +64,13 @@ def _materialized(spark: SparkSession, folder: str, name: str, build) -> DataFra
     return spark.read.parquet(path)
 
 
-def _staged(spark, folder):
+def _staged_with_time(spark, folder):
     return _materialized(spark, folder, "staging-rows",
-                         lambda: staging.staging_rows(_read(spark, folder, "raw_jobs")))
+                         lambda: staging.staging_rows_with_time(_read(spark, folder, "raw_jobs")))
+
+
+def _staged(spark, folder):
+    return _staged_with_time(spark, folder).drop("ingested_at")
 
 
 def _skill_rows(spark, folder):
@@ -74,18 +78,20 @@ def _skill_rows(spark, folder):
                          lambda: skills.job_skill_rows(_staged(spark, folder)))
 
 
-def _initial(spark, folder):
-    def build_staging():
-        return pipeline.initial_tables(_read(spark, folder, "raw_jobs"))[0]
+def _initial_staging(spark, folder):
+    """The staging table as first built from landing."""
+    return _materialized(spark, folder, "staging-initial",
+                         lambda: merge.initial_staging(_staged_with_time(spark, folder)))
+
+
+def _initial_skills(spark, folder):
+    """The skills table as first built from landing."""
+    def build():
+        times = _staged_with_time(spark, folder).select(*KEY, "ingested_at")
+        return merge.initial_skills(_skill_rows(spark, folder).join(times, KEY, "left"),
+                                    F.col("ingested_at"))
 
-    staged = _materialized(spark, folder, "staging-initial", build_staging)
-    skill_table = _materialized(
-        spark, folder, "skills-initial",
-        lambda: merge.initial_skills(
-            skills.job_skill_rows(staged).join(staged.select("source_name", "job_id", "ingested_at"),
-                                               ["source_name", "job_id"], "left"),
-            F.col("ingested_at")))
-    return staged, skill_table
+    return _materialized(spark, folder, "skills-initial", build)
 
 
 # ------------------------------------------------------------ captures
@@ -174,7 +180,7 @@ def landing_upsert(spark, folder):
 
 
 def staging_upsert(spark, folder):
-    old, _ = _initial(spark, folder)
+    old = _initial_staging(spark, folder)
     new_rows = saved(staging.staging_rows(_upserted_landing(spark, folder)), "staging-rows")
     path = new_output_dir(spark, "staging")
     write_table(merge.staging_upsert(old, new_rows), path)
@@ -182,7 +188,7 @@ def staging_upsert(spark, folder):
 
 
 def skills_upsert(spark, folder):
-    _, old_skills = _initial(spark, folder)
+    old_skills = _initial_skills(spark, folder)
     new_staging = staging_upsert(spark, folder)
     new_rows = saved(skills.job_skill_rows(new_staging), "skill-rows")
     path = new_output_dir(spark, "skills")
@@ -206,7 +212,7 @@ def expired_purge(spark, folder):
 def duplicate_cleanup(spark, folder):
     """Landing, staging and skills without repeated keys; returns landing."""
     raw = _read(spark, folder, "raw_jobs")
-    staged, skill_table = _initial(spark, folder)
+    staged, skill_table = _initial_staging(spark, folder), _initial_skills(spark, folder)
     _rewritten("staging", staged, merge.keep_latest(
         staged, merge.LANDING_KEY, ["updated_at", "staging_id"]))
     _rewritten("skills", skill_table, merge.keep_latest(
@@ -378,8 +384,7 @@ def demand_band_join(spark, folder):
 
 
 def fact_jobs(spark, folder):
-    staged, _ = _initial(spark, folder)
-    return saved(facts.fact_jobs(staged), "fact-jobs")
+    return saved(facts.fact_jobs(_initial_staging(spark, folder)), "fact-jobs")
 
 
 def fact_job_skill_pairs(spark, folder):
@@ -387,12 +392,11 @@ def fact_job_skill_pairs(spark, folder):
 
 
 def fact_job_skill(spark, folder):
-    _, skill_table = _initial(spark, folder)
-    return facts.fact_job_skill(skill_table)
+    return facts.fact_job_skill(_initial_skills(spark, folder))
 
 
 def salary_band_distribution(spark, folder):
-    staged, _ = _initial(spark, folder)
+    staged = _initial_staging(spark, folder)
     return quality.salary_band_distribution(facts.fact_jobs(staged), dims.dim_salaryband(staged))
 
 
