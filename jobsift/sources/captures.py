@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from jobsift import schemas
 from jobsift.functions.text import strip_ws
+from jobsift.session import saved
 
 SCAN_COLUMNS = ["run_id", "source_name", "page", "pos", "job_id", "total_results", "posting"]
+#: Pages of a run whose results one task adds up in order.
+PAGE_BLOCK = 10_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,18 +47,18 @@ def scanned_fetches(job_pages: DataFrame) -> DataFrame:
 
     Per run and page the latest usable fetch wins (greatest fetched_at, then
     page_fetch_id).  Pages are walked upward from the run's lowest page; the
-    first later page with no results ends the run.  The result is one small row
-    per scanned page, so the windows here never see posting data.
+    first later page with no results ends the run.  The choice, one small row per
+    page, is written once, so that bodies are read for it a single time.
     """
     latest = F.when(F.col("usable"), F.struct("fetched_at", "page_fetch_id"))
-    pages = (_page_meta(job_pages).groupBy("run_id", "page")
-             .agg(F.max_by(F.struct("page_fetch_id", "n_results"), latest).alias("f"))
-             .select("run_id", "page", "f.*"))
-    per_run = Window.partitionBy("run_id")
-    ends = (F.col("page") > F.col("first_page")) & (F.col("n_results") == 0)
+    pages = saved(_page_meta(job_pages).groupBy("run_id", "page")
+                  .agg(F.max_by(F.struct("page_fetch_id", "n_results"), latest).alias("f"))
+                  .select("run_id", "page", "f.*"), "pages")
+    first = pages.groupBy("run_id").agg(F.min("page").alias("first_page"))
+    ends = (pages.filter("n_results = 0").join(first, "run_id").filter("page > first_page")
+            .groupBy("run_id").agg(F.min("page").alias("end_page")))
     return (
-        pages.withColumn("first_page", F.min("page").over(per_run))
-        .withColumn("end_page", F.min(F.when(ends, F.col("page"))).over(per_run))
+        pages.join(ends, "run_id", "left")
         .filter(F.col("page_fetch_id").isNotNull()
                 & (F.col("end_page").isNull() | (F.col("page") < F.col("end_page"))))
         .select("page_fetch_id", "run_id", "page", "n_results")
@@ -68,12 +71,19 @@ def result_cap(fetches: DataFrame, search_runs: DataFrame) -> DataFrame:
     ``fetches`` is ``scanned_fetches``.  The cap is checked between pages: a
     page is kept when the run's earlier pages hold fewer results than the cap,
     so the page that reaches it is kept whole.  A cap of 0 keeps everything.
+    Results are added up in blocks of pages, so a long run is spread over tasks.
     """
-    earlier = Window.partitionBy("run_id").orderBy("page").rowsBetween(
+    blocked = fetches.withColumn("block", F.floor(F.col("page") / PAGE_BLOCK))
+    blocks = blocked.groupBy("run_id", "block").agg(F.sum("n_results").alias("held"))
+    blocks = blocks.select("run_id", "block", (F.sum("held").over(
+        Window.partitionBy("run_id").orderBy("block")) - F.col("held")).alias("held_before"))
+    earlier = Window.partitionBy("run_id", "block").orderBy("page").rowsBetween(
         Window.unboundedPreceding, -1)
     cap = F.coalesce(F.col("max_results"), F.lit(0))
     return (
-        fetches.withColumn("before", F.coalesce(F.sum("n_results").over(earlier), F.lit(0)))
+        blocked.withColumn("in_block", F.coalesce(F.sum("n_results").over(earlier), F.lit(0)))
+        .join(blocks, ["run_id", "block"])
+        .withColumn("before", F.col("held_before") + F.col("in_block"))
         .join(search_runs.select("run_id", "max_results").distinct(), "run_id", "left")
         .filter((cap == 0) | (F.col("before") < cap))
         .select(*fetches.columns)

@@ -64,7 +64,9 @@ def test_latest_usable_fetch_is_read_up_to_the_empty_page(pages, runs):
     assert [tuple(r) for r in scan.collect()] == SCANNED
 
 
-def test_the_page_that_reaches_the_cap_stays_whole(pages, runs):
+@pytest.mark.parametrize("block", [1, 2, 10_000])
+def test_the_page_that_reaches_the_cap_stays_whole(pages, runs, block, monkeypatch):
+    monkeypatch.setattr(captures, "PAGE_BLOCK", block)
     capped = captures.capped_page_scan(pages, runs).orderBy("run_id", "page", "pos")
     assert [tuple(r) for r in capped.collect()] == SCANNED[:4] + SCANNED[5:]
 
