@@ -3,8 +3,9 @@
 The benchmark is an inverted index with BM25 weights.  Every passage of every
 text is a query: block-max WAND retrieves all items whose weight the passage
 covers to a given share, skipping blocks of postings that cannot reach it, and
-an item counts as leaked if its question and its answer overlap with the
-passage.
+an item counts as leaked if the passage holds enough words of its question, and
+of its answer, in their order and close together.  So copies with other
+punctuation, or with some words changed, added or left out, are found too.
 
 The index of at most ``INDEX_BYTES`` of items travels to the tasks.  A larger
 benchmark is taken in blocks of that size, one after the other.
@@ -16,21 +17,21 @@ import math
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.llm.words import hashed_ngrams, hashed_words, slices
+from jobsift.llm.words import hashed_words, slices, without_punctuation
 
 INDEX_BYTES = 16_000_000
 #: Share of an item's total BM25 weight that a passage must cover.
 COVERED = 0.5
-#: Share of the n-grams of an item's question, and of its answer, that a
-#: passage must hold.
+#: Share of the words of an item's question, and of its answer, that a passage
+#: must hold in order.
 OVERLAP = 0.5
-NGRAM, ANSWER_NGRAM = 5, 2
 #: Without a column for answers, the last part of an item counts as its answer.
 ANSWER_SHARE = 0.25
 _K1, _B, _POSTINGS = 1.2, 0.75, 64
@@ -38,8 +39,27 @@ _K1, _B, _POSTINGS = 1.2, 0.75, 64
 _GROUPS = 48
 
 
-def _grams(words: np.ndarray, n: int) -> set[int]:
-    return set(hashed_ngrams(words, np.array([0, len(words)]), n)[0].tolist())
+def _in_order(part: list[int], passage: list[int], least: float) -> float:
+    """The largest share of the part's words that a stretch of the passage, up
+    to half as long again as the part, holds in order; 0 if under ``least``."""
+    n = len(part)
+    places: dict[int, int] = defaultdict(int)
+    for i, word in enumerate(part):
+        places[word] |= 1 << i
+    here = [places.get(word, 0) for word in passage]
+    hits = [0, *accumulate(map(bool, here))]
+    step = max(1, n // 4)
+    best = max(1, math.ceil(least * n)) - 1
+    for a in range(0, max(1, len(here) - n - step), step):
+        b = min(len(here), a + n + 2 * step)
+        if hits[b] - hits[a] > best:
+            # The zeros of ``free`` are the ends of the longest common
+            # subsequence so far, for all prefixes of the part at once.
+            free = every = (1 << n) - 1
+            for place in filter(None, here[a:b]):
+                free = (free + (free & place) | free & ~place) & every
+            best = max(best, n - free.bit_count())
+    return best / n if best >= least * n and best else 0.0
 
 
 class ItemIndex:
@@ -53,14 +73,12 @@ class ItemIndex:
         self.covered, self.overlap = covered, overlap
         self.ids, self.parts, texts = [], [], []
         for item, question, answer in items:
-            words, at = hashed_words(pa.array([question, answer], pa.string()))
+            words, at = hashed_words(without_punctuation(pa.array([question, answer], pa.string())))
             if len(words):
                 cut = at[1] if at[2] > at[1] else len(words) - math.ceil(len(words) * ANSWER_SHARE)
                 self.ids.append(item)
                 texts.append(words)
-                self.parts.append([(_grams(p, n), n) for p, n in (
-                    (words[:cut], min(NGRAM, max(1, cut))),
-                    (words[cut:], min(ANSWER_NGRAM, len(words) - cut)))])
+                self.parts.append([p.tolist() for p in (words[:cut], words[cut:]) if len(p)])
         self.longest = max(map(len, texts), default=1)
         found: dict[int, list] = defaultdict(list)
         for i, words in enumerate(texts):
@@ -139,14 +157,15 @@ class ItemIndex:
 
     def matches(self, texts: pa.Array) -> Iterator[tuple[int, int, float, float, float]]:
         """(text, item, score, question overlap, answer overlap), the best
-        passage for each item of a text.  Passages are twice as long as the
-        longest item and overlap by half, so each item lies within one."""
+        passage for each item of a text.  Passages overlap by half, which is
+        longer than the longest item, so each item lies within one, also with
+        some words added."""
         if not self.ids:
             return
-        words, at = hashed_words(texts)
+        words, at = hashed_words(without_punctuation(texts))
         place = np.minimum(np.searchsorted(self.terms, words), len(self.terms) - 1)
         known = self.terms[place] == words
-        step = self.longest
+        step = self.longest + self.longest // 4
         passages = np.maximum(1, np.ceil(np.diff(at) / step).astype(np.int64) - 1)
         text = np.repeat(np.arange(len(at) - 1), passages)
         first = at[text] + step * (np.arange(len(text)) - np.repeat(np.cumsum(passages) - passages, passages))
@@ -154,13 +173,9 @@ class ItemIndex:
         best: dict[tuple[int, int], tuple[float, float, float]] = {}
         for k, terms, group in self._promising(place, known, first, last):
             a, b = first[k], last[k]
-            held: dict[int, set[int]] = {}
+            passage = words[a:b].tolist()
             for item, score in self.search(terms, group):
-                shares = []
-                for grams, n in self.parts[item]:
-                    if n not in held:
-                        held[n] = _grams(words[a:b], n)
-                    shares.append(len(grams & held[n]) / len(grams))
+                shares = [_in_order(part, passage, self.overlap) for part in self.parts[item]]
                 if min(shares) >= self.overlap:
                     key = (int(text[k]), item)
                     best[key] = max(best.get(key, (0.0, 0.0, 0.0)), (score, *shares))

@@ -62,6 +62,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, (offsets - offsets[0]).astype(np.int64)
 
 
+def without_punctuation(texts: pa.Array) -> pa.Array:
+    """The texts in lower case, with the punctuation around and within words
+    gone.  Signs that stand alone between spaces stay, as words of their own."""
+    texts = pc.replace_substring(pc.utf8_lower(texts), "\u00a0", " ")
+    for pattern, left in ((r"['\x{2018}\x{2019}\x{AD}]", ""), (r"([^\pP\s])\pP+", r"\1 "), (r"\pP+([^\pP\s])", r" \1")):
+        texts = pc.replace_substring_regex(texts, pattern, left)
+    return texts
+
+
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and per text the offset of its first word
     (one more offset than texts)."""

@@ -53,6 +53,23 @@ def test_planted_items_are_found(spark):
     assert benchmark_leaks(table.limit(0), benchmark).count() == 0
 
 
+def test_edited_items_are_found(spark):
+    items = [(i, ", ".join(words(5) for _ in range(RNG.randrange(3, 9))) + "?") for i in range(60)]
+
+    def edited(text):  # every ninth word is changed, left out or followed by a new one
+        return " ".join(x for i, w in enumerate(text.split())
+                        for x in ([w] if i % 9 != 4 else [["new"], [], [w, "new"]][i // 9 % 3]))
+
+    copies = [lambda t: t.replace(",", "").replace("?", ""), lambda t: f"\u201c{t.upper()}\u201d",
+              lambda t: t.replace(", ", " \u2013 "), edited]
+    docs = [(100 * k + i, f"{words(90)} {copy(t)} {words(40)}") for k, copy in enumerate(copies) for i, t in items]
+    docs += [(1000 + i, words(200)) for i in range(60)]
+    docs += [(2000 + i, f"{words(60)} {' '.join(t.split()[:len(t.split()) // 3])} {words(60)}") for i, t in items]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    got = benchmark_leaks(table, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(100 * k + i, i) for k in range(4) for i in range(60)]
+
+
 def test_archive_round_trip(spark):
     long = "é" * 80
     pages = [(1, "http://b.example.com/x?q=1", long), (2, "https://u@A.example.com:80/", long), (3, None, None),
