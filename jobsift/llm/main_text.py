@@ -4,12 +4,18 @@ The page's parser events become lines, one for each block of text.  A line's
 text-to-tag ratio is its characters per tag; the ratios are smoothed along the
 page with a Gaussian, which joins an article's short lines to the long ones
 around them, and the lines above a threshold mark the regions of content.
+
+Names such as ``sidebar`` mark what is around an article, but also the layout of
+elements that hold it.  So a marked element counts as content if it encloses the
+article's element or most of the page's text.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator
+from heapq import heapify, heappop, heappush
 from html.parser import HTMLParser
 
 import numpy as np
@@ -27,7 +33,7 @@ _BLOCKS = set("""address article aside blockquote body caption center dd details
     summary table tbody td tfoot th thead tr ul""".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold an article's text.
-_ASIDE = set("""aside button dialog footer form head iframe menu nav noscript object script select style svg
+_ASIDE = set("""aside button dialog footer head iframe menu nav noscript object script select style svg
     template textarea title""".split())
 #: Words in a class, id or role that mark what is around an article.
 _ASIDE_NAMES = set("""ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
@@ -35,18 +41,34 @@ _ASIDE_NAMES = set("""ad ads advert advertisement adverts alert banner breadcrum
     nav navbar navigation newsletter notice notices notification overlay pagination pager popup promo promotion
     related replies respond reply search share sharing sidebar signup social sponsor sponsored subscribe
     toolbar widget""".split())
+#: Those of what readers add, which may be much longer than the article.
+_REPLY_NAMES = set("comment comments discussion disqus replies reply respond".split())
+#: A marked element with this many times the text outside holds the page's text.
+MOST = 4
+#: Characters outside from which on replies are never taken for the article.
+ARTICLE_CHARS = 200
 
 
 class _Lines(HTMLParser):
     """Collects lines: text, tags before its end, and region.  What an aside
-    holds is left out, also in the middle of a line."""
+    holds is left out, also in the middle of a line.
+
+    Elements marked by a name, and forms, are asides unless their number is in
+    ``content``.  ``chars`` has the characters outside links for the innermost
+    marked element around them, 0 for none."""
 
-    def __init__(self) -> None:
+    def __init__(self, content: Collection[int] = ()) -> None:
         super().__init__(convert_charrefs=True)
+        self.content = content
+        self.marked: dict[int, tuple[int, bool]] = {}  # the marked element around it, replies
+        self.chars: dict[int, int] = defaultdict(int)
+        self.articles: dict[str, int] = {}  # the marked element around the first article and main
+        self.elements = 0
         self.lines: list[tuple[str, int, int]] = []
         self.text: list[str] = []
         self.tags = self.regions = 0
-        self.open: list[tuple[str, bool, int]] = [("", False, 0)]  # element, aside, region
+        # Element, aside, region, innermost marked element, never content
+        self.open: list[tuple[str, bool, int, int, bool]] = [("", False, 0, 0, False)]
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.text).split()):
@@ -64,15 +86,25 @@ class _Lines(HTMLParser):
             self.text.append(" ")
         if tag in _VOID:
             return
-        _, aside, region = self.open[-1]
+        self.elements += 1
+        _, aside, region, mark, never = self.open[-1]
         names = {w for k, v in attrs if k in ("class", "id", "role") and v
                  for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", v).lower())}
-        aside = aside or tag in _ASIDE or bool(names & _ASIDE_NAMES) or (
-            not region and (tag == "header" or "header" in names))
+        never = never or tag in _ASIDE or (tag == "header" and not region)
+        # An article within an article is a reply if its name says so.
+        named = tag not in ("html", "body", "main", "article") or (
+            tag == "article" and any(e[0] == "article" for e in self.open))
+        if tag == "form" or named and (names & _ASIDE_NAMES or "header" in names and not region):
+            self.marked[self.elements] = mark, bool(names & _REPLY_NAMES)
+            mark = self.elements
+            aside = aside or mark not in self.content
+        aside = aside or never
+        if tag in ("article", "main") and not never:
+            self.articles.setdefault(tag, mark)
         if tag in ("article", "main") and not region:
             self.regions += 1
             region = self.regions
-        self.open.append((tag, aside, region))
+        self.open.append((tag, aside, region, mark, never))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -89,8 +121,43 @@ class _Lines(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][1]:
+        tag, aside, _, mark, never = self.open[-1]
+        if not aside:
             self.text.append(data)
+        if not never and tag != "a":
+            self.chars[mark] += len(data.strip())
+
+    def enclosing(self) -> set[int]:
+        """The marked elements that enclose the article or most of the text."""
+        total = defaultdict(int, self.chars)
+        inner = defaultdict(list)
+        for n, (around, replies) in reversed(self.marked.items()):
+            total[around] += total[n] if around else 0
+            inner[around].append((replies, -total[n], n))
+        holders = set()
+        for n in self.articles.values():
+            while n:
+                holders.add(n)
+                n = self.marked[n][0]
+        found, outside = set(), self.chars[0]
+        queue = [(n not in holders, replies, size, n) for replies, size, n in inner[0]]
+        heapify(queue)
+        while queue:
+            apart, replies, size, n = heappop(queue)
+            if (not apart or -size > MOST * outside) and not (replies and outside >= ARTICLE_CHARS):
+                found.add(n)
+                outside += self.chars[n]
+                for r, size, k in inner[n]:
+                    heappush(queue, (k not in holders, r, size, k))
+        return found
+
+
+def _parsed(html: str, content: Collection[int] = ()) -> _Lines:
+    parser = _Lines(content)
+    parser.feed(html)
+    parser.close()
+    parser.end_line()
+    return parser
 
 
 def smoothed(ratios: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
@@ -103,10 +170,10 @@ def smoothed(ratios: np.ndarray, sigma: float = SIGMA) -> np.ndarray:
 
 def main_text(html: str | None, sigma: float = SIGMA, threshold: float = THRESHOLD) -> str:
     """The article's blocks in page order, one a line; empty if there is none."""
-    parser = _Lines()
-    parser.feed(re.sub(r"<[A-Za-z/!][^<>]*\Z", "", html or ""))
-    parser.close()
-    parser.end_line()
+    html = re.sub(r"<[A-Za-z/!][^<>]*\Z", "", html or "")
+    parser = _parsed(html)
+    if enclosing := parser.enclosing():
+        parser = _parsed(html, enclosing)
     lines = parser.lines
     ratios = np.array([len(text) / (1 + tags) for text, tags, _ in lines])
     if not lines:

@@ -106,3 +106,21 @@ def test_main_text(spark):
     got = page_texts(table).orderBy("page_id").collect()
     assert [(r.text, r.n_chars) for r in got] == [(expected, len(expected)), ("", 0)]
     assert page_texts(table.limit(0)).count() == 0
+
+
+def test_layout_names_around_the_article():
+    expected = main_text(PAGE)
+    plain = PAGE.replace("article>", "div>")
+    for page in (PAGE, plain):
+        assert main_text(page.replace("<body>", '<body class="right-sidebar header-fixed">')) == expected
+        for wrap in ('div class="content-sidebar-wrap"', "form id=aspnetForm", 'div class="has-comments"'):
+            around = page.replace("<body>", f"<body><{wrap}>").replace("</body>", f"</{wrap.split()[0]}></body>")
+            assert main_text(around) == expected
+    assert main_text(PAGE.replace("<article>", '<article class="post no-comments">')) == expected
+    assert main_text(PAGE.replace("<article>", '<main class="with-nav"><article>')) == expected
+    # Replies stay out, however long, and so do those that are articles themselves.
+    story = "<p>" + "A story of some length about a town by the sea. " * 6
+    replies = '<div id="comments"><article class="comment">' + "<p>I do not agree with this at all. " * 90 + "</article></div>"
+    for page in (f"<div>{story}</div>{replies}", f"<article>{story}{replies}</article>",
+                 f'<div class="no-sidebar"><div>{story}</div>{replies}</div>'):
+        assert main_text(page) == " ".join(story[3:].split())
