@@ -1,8 +1,12 @@
-"""Interpolated modified Kneser-Ney bigram model, counted with Spark.
+"""Interpolated n-gram model, counted with Spark.
+
+Pairs of words follow modified Kneser-Ney.  Every higher order adds its counts
+to those that the order below expects (Dirichlet smoothing), so a phrase that
+the texts repeat counts as a whole, and a new one falls back to shorter ones.
 
 Words are 64-bit hashes; a pair of words is kept as two 32-bit fingerprints, so
 of ``V`` words about one in ``2**32 / V`` shares its pair counts with another.
-Counts of single words use all 64 bits.
+Counts of single words and of longer phrases use all 64 bits.
 
 Tasks count the pairs they read, deal the counts out by the first bits of the
 key, and the tasks that gather them write sorted arrays into the shared folder.
@@ -30,6 +34,10 @@ from jobsift.session import new_output_dir, saved
 
 #: Stand for the end of a text, which is counted as a word, and for its start.
 END, START = np.uint64(0xE0D0E0D0E0D0E0D1), np.uint64(0x57A2757A2757A275)
+#: Words of the longest phrases that are counted.
+ORDER = 3
+#: Expected words that a phrase's own counts are added to.
+PRIOR = 5.0
 #: Words counted in memory before they are passed on.
 COUNT_WORDS = 3_000_000
 #: Bytes of text for each part of the model.
@@ -38,6 +46,7 @@ PART_BYTES = 16_000_000
 _CHUNK = "kind string, part int, keys binary, counts binary"
 _FILE = "kind string, part int, path string, n long, total long, ones array<long>"
 _SHIFT = np.uint64(32)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _unmix(x: np.ndarray) -> np.ndarray:
@@ -105,18 +114,34 @@ def _pairs(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mix((before >> _SHIFT << _SHIFT) | (tokens >> _SHIFT))
 
 
-def _counter(bits: int):
+def _kinds(order: int) -> list[str]:
+    return ["word", "pair", *(f"phrase{n}" for n in range(3, order + 1))]
+
+
+def _phrases(tokens: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the ``n`` tokens that end at each place, and these places.  The
+    start of a text counts as the token before its first."""
+    places = np.arange(len(tokens)) - np.repeat(offsets[:-1], np.diff(offsets))
+    at = np.flatnonzero(places >= n - 2)
+    keys = np.where(places[at] == n - 2, START, tokens[at - n + 1])
+    for k in range(n - 2, -1, -1):
+        keys = mix(keys * _STEP + tokens[at - k])
+    return keys, at
+
+
+def _counter(bits: int, order: int):
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def flush() -> pa.RecordBatch:
-            tokens, pairs = (np.concatenate(x) for x in zip(*held))
-            return _chunk_batch(_chunks("word", *_summed(tokens), bits) + _chunks("pair", *_summed(pairs), bits))
+            return _chunk_batch([row for kind, keys in zip(_kinds(order), zip(*held))
+                                 for row in _chunks(kind, *_summed(np.concatenate(keys)), bits)])
 
         for batch in batches:
             for part in slices(batch, "text"):
                 tokens, offsets = _tokens(part.column("text"))
-                held.append((tokens, _pairs(tokens, offsets)))
+                held.append((tokens, _pairs(tokens, offsets),
+                             *(_phrases(tokens, offsets, n)[0] for n in range(3, order + 1))))
                 size += len(tokens)
                 if size >= COUNT_WORDS:
                     yield flush()
@@ -181,6 +206,13 @@ def _array(path: str, kind: type, n: int, skip: int = 0) -> np.ndarray:
     return _mapped[path][skip:skip + n * np.dtype(kind).itemsize].view(kind)
 
 
+def _counts(path: str, n: int) -> np.ndarray:
+    """The counts behind a file's ``n`` keys, as wide as the largest needs."""
+    _array(path, np.uint64, n)
+    width = len(_mapped[path]) // n - 8
+    return _array(path, np.dtype(f"u{width}"), n, 8 * n)
+
+
 def _discounts(ones: list[int]) -> np.ndarray:
     """What is taken off a count of 0, 1, 2 and 3 or more, from the numbers of
     keys with a count of 1 to 4."""
@@ -198,7 +230,7 @@ def _contexts(bits: int):
         for batch in batches:
             for row in batch.to_pylist():
                 keys = _unmix(_array(row["path"], np.uint64, row["n"]))
-                counts = _array(row["path"], np.uint32, row["n"], 8 * row["n"]).astype(np.int64)
+                counts = _counts(row["path"], row["n"]).astype(np.int64)
                 first, second = keys >> _SHIFT, keys & np.uint64(0xFFFFFFFF)
                 values = np.zeros((2 * len(keys), 5), np.int64)
                 values[np.arange(len(keys)), np.minimum(counts, 3) - 1] = 1
@@ -231,7 +263,7 @@ def _context_writer(folder: str):
 
 
 @dataclass
-class BigramModel:
+class NgramModel:
     """Where the model's arrays lie, and its totals."""
 
     bits: int
@@ -243,6 +275,8 @@ class BigramModel:
     word_discounts: np.ndarray
     #: Words that follow 1, 2 and 3 or more different words.
     spread: np.ndarray
+    order: int = ORDER
+    prior: float = PRIOR
 
     def _find(self, kind: str, keys: np.ndarray, columns: int = 0) -> np.ndarray:
         """Counts of sorted keys; 0 for keys that the model lacks."""
@@ -257,8 +291,7 @@ class BigramModel:
             known = _array(path, np.uint64, n)
             at = np.minimum(np.searchsorted(known, keys[a:b]), n - 1)
             hit = known[at] == keys[a:b]
-            values = _array(path, np.int64 if columns else np.uint32, n * max(1, columns), 8 * n)
-            values = values.reshape(n, columns) if columns else values
+            values = _array(path, np.int64, n * columns, 8 * n).reshape(n, columns) if columns else _counts(path, n)
             out[a:b][hit] = values[at[hit]]
         return out
 
@@ -273,7 +306,7 @@ class BigramModel:
 
     def log10(self, tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Of every token: its count in the training texts, and the log10 of
-        its probability after the token before it."""
+        its probability after the tokens before it."""
         counts = self._lookup("word", tokens)
         words, where = np.unique(np.concatenate([[START], tokens]) >> _SHIFT, return_inverse=True)
         context = self._find("context", words << _SHIFT, 5).astype(np.float64)
@@ -288,47 +321,59 @@ class BigramModel:
         back = np.where(context[:, 3] > 0, context[:, :3] @ self.pair_discounts[1:] / total, 1.0)
         pair = self._lookup("pair", _pairs(tokens, offsets))
         own = np.maximum(pair - self.pair_discounts[np.minimum(pair, 3)], 0) / total[before]
-        return counts, np.log10(own + back[before] * single[where[1:]])
-
-
-def fit_bigrams(docs: DataFrame, text: str = "text") -> BigramModel:
-    """Count the whole texts of ``docs``; null counts as an empty text."""
+        chance = own + back[before] * single[where[1:]]
+        shorter = pair
+        for n in range(3, self.order + 1):
+            keys, at = _phrases(tokens, offsets, n)
+            phrase = np.zeros(len(tokens), np.int64)
+            phrase[at] = self._lookup(f"phrase{n}", keys)
+            # The phrase without its last word ends one token earlier.
+            chance[at] = (phrase[at] + self.prior * chance[at]) / (shorter[at - 1] + self.prior)
+            shorter = phrase
+        return counts, np.log10(chance)
+
+
+def fit_ngrams(docs: DataFrame, text: str = "text", order: int = ORDER, prior: float = PRIOR) -> NgramModel:
+    """Count the phrases of up to ``order`` words, 2 at least, in the whole
+    texts of ``docs``; null counts as an empty text."""
+    if order < 2:
+        raise ValueError("order must be at least 2")
     spark = docs.sparkSession
     texts = docs.select(F.col(text).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(0, (size // PART_BYTES).bit_length())
-    folder = new_output_dir(spark, "bigrams")
+    folder = new_output_dir(spark, "ngrams")
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 << bits)
 
     def dealt(chunks: DataFrame) -> DataFrame:
         return chunks.repartition(n, "kind", "part")
 
-    counted = saved(dealt(texts.mapInArrow(_counter(bits), _CHUNK)).mapInArrow(_writer(folder), _FILE), "counts")
+    counted = saved(dealt(texts.mapInArrow(_counter(bits, order), _CHUNK)).mapInArrow(_writer(folder), _FILE), "counts")
     pairs = counted.filter("kind = 'pair'").repartition(1 << bits, "part")
     contexts = saved(dealt(pairs.mapInArrow(_contexts(bits), _CHUNK))
                      .mapInArrow(_context_writer(folder), _FILE), "contexts")
     files = counted.unionByName(contexts).collect()  # a row for each part
     total = defaultdict(int)
-    ones = {k: [0] * 4 for k in ("word", "pair", "context")}
+    ones = defaultdict(lambda: [0] * 4)
     for f in files:
         total[f.kind] += f.total
         total[f.kind, "n"] += f.n
         ones[f.kind] = [a + b for a, b in zip(ones[f.kind], f.ones)]
     spread = np.array([ones["context"][0], ones["context"][1],
                        total["word", "n"] - ones["context"][0] - ones["context"][1]], float)
-    return BigramModel(bits, {(f.kind, f.part): (f.path, f.n) for f in files}, total["word"],
+    return NgramModel(bits, {(f.kind, f.part): (f.path, f.n) for f in files}, total["word"],
                        total["word", "n"], total["pair", "n"], _discounts(ones["pair"]),
-                       _discounts(ones["context"]), np.maximum(spread, 0))
+                       _discounts(ones["context"]), np.maximum(spread, 0), order, prior)
 
 
-def perplexity_scores(docs: DataFrame, model: BigramModel, text: str = "text",
+def perplexity_scores(docs: DataFrame, model: NgramModel, text: str = "text",
                       doc_id: str = "doc_id") -> DataFrame:
     """The model's view of every whole text.
 
     ``doc_id``; ``n_tokens``, the words and one end; ``n_known``, those that
     the training texts hold; ``train_tokens``; ``base_score``, the log10
     probability by single words with one added to each count; ``score``, that
-    by the bigram model; and ``perplexity`` per token.  A null or empty text
+    by the n-gram model; and ``perplexity`` per token.  A null or empty text
     is an end alone.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))

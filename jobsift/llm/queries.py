@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobsift.llm.benchmark_leaks import benchmark_leaks
 from jobsift.llm.exact_duplicates import exact_duplicates
 from jobsift.llm.frames import held_out
-from jobsift.llm.language_model import fit_bigrams, perplexity_scores
+from jobsift.llm.language_model import fit_ngrams, perplexity_scores
 from jobsift.llm.languages import LanguageModel, text_languages
 from jobsift.llm.licences import licence_notices
 from jobsift.llm.main_text import page_texts
@@ -80,5 +80,5 @@ def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model scores, learned from six sevenths of the documents."""
     documents = read_table(spark, folder, "documents")
     test = held_out("doc_id", 2, 7)
-    scores = perplexity_scores(documents, fit_bigrams(documents.filter(~test)))
+    scores = perplexity_scores(documents, fit_ngrams(documents.filter(~test)))
     return scores.select("doc_id", test.alias("held_out"), *[c for c in scores.columns if c != "doc_id"])

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from jobsift.llm.language_model import _tokens, fit_bigrams, perplexity_scores
+from jobsift.llm.language_model import _tokens, fit_ngrams, perplexity_scores
 from jobsift.llm.languages import LanguageModel, text_languages
 from jobsift.llm.licences import evaluate, licence_notices, postfix
 from jobsift.llm.quality import quality_scores
@@ -67,16 +67,29 @@ def test_licence_places(spark):
 def test_language_model_counts_and_sums_to_one(spark):
     texts = ["the cat sat", "The cat ran", "a dog sat on the cat", None, "", "the cat sat"] * 3
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
-    model = fit_bigrams(docs)
+    model = fit_ngrams(docs)
     words = [w for t in texts for w in [*(t or "").lower().split(), None]]
     assert (model.words, model.vocabulary) == (len(words), len(set(words)))
     got = {r.doc_id: r for r in perplexity_scores(docs, model).collect()}
     base = sum(math.log10((words.count(w) + 1) / (len(words) + len(set(words)) + 1)) for w in ["the", "cat", "sat", None])
     assert got[0].base_score == pytest.approx(base) and (got[0].n_tokens, got[0].n_known) == (4, 4)
     assert got[0].score > base and got[3].n_tokens == 1
-    for context in ("the", "cat", "never-seen"):
+    for context in ("the", "cat", "never-seen", "the cat", "on the cat", "cat the"):
         tokens, offsets = _tokens(pa.array([context] + [f"{context} {w}" for w in {*words, "new"} if w]))
         _, logs = model.log10(tokens, offsets)
-        assert sum(10 ** logs[i + 1] for i in offsets[:-1]) == pytest.approx(1, abs=1e-6)
-    empty = fit_bigrams(docs.limit(0))
+        assert sum(10 ** logs[i + len(context.split())] for i in offsets[:-1]) == pytest.approx(1, abs=1e-6)
+    empty = fit_ngrams(docs.limit(0))
     assert perplexity_scores(docs, empty).filter("score > 0 or base_score <> 0").count() == 0
+
+
+def test_phrases_of_three_words_count(spark):
+    # Every pair of words is equally frequent; only whole phrases tell a from b.
+    learn = ["x a p", "y a q", "x b q", "y b p"] * 20
+    docs = spark.createDataFrame(list(enumerate(learn)), "doc_id long, text string")
+    asked = spark.createDataFrame([(1, "x a p"), (2, "x a q")], "doc_id long, text string")
+
+    def scores(order):
+        return [r.score for r in perplexity_scores(asked, fit_ngrams(docs, order=order)).orderBy("doc_id").collect()]
+
+    assert scores(2)[0] == pytest.approx(scores(2)[1])
+    assert scores(3)[0] > scores(3)[1] + 0.5 and scores(4)[0] > scores(3)[0]
