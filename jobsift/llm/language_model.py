@@ -177,7 +177,7 @@ def _writer(folder: str):
                                                    for k, _ in chunks]),
                                    np.concatenate([_unplanes(c, np.int64) for _, c in chunks]))
             chunks.clear()
-            path = _write(folder, f"{kind}-{part}", [keys, counts.astype(np.uint32)])
+            path = _write(folder, f"{kind}-{part}", [keys, counts.astype(np.min_scalar_type(counts.max()))])
             rows.append((kind, part, path, len(keys), int(counts.sum()),
                          np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()))
         if rows:

@@ -3,11 +3,12 @@
 import math
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from jobsift.llm.language_model import _tokens, fit_ngrams, perplexity_scores
+from jobsift.llm.language_model import _chunk_batch, _chunks, _counts, _tokens, _writer, fit_ngrams, perplexity_scores
 from jobsift.llm.languages import LanguageModel, text_languages
 from jobsift.llm.licences import evaluate, licence_notices, postfix
 from jobsift.llm.quality import quality_scores
@@ -93,3 +94,11 @@ def test_phrases_of_three_words_count(spark):
 
     assert scores(2)[0] == pytest.approx(scores(2)[1])
     assert scores(3)[0] > scores(3)[1] + 0.5 and scores(4)[0] > scores(3)[0]
+
+
+def test_counts_beyond_32_bits(tmp_path):
+    many = np.array([5_000_000_000], np.int64)
+    write = _writer(tmp_path.as_uri())
+    rows = [r for _ in range(2) for r in _chunks("word", np.array([7], np.uint64), many, 0)]
+    file = next(write([_chunk_batch(rows)])).to_pylist()[0]
+    assert _counts(file["path"], file["n"]).tolist() == [10_000_000_000]
