@@ -5,9 +5,11 @@ folder holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobsift.llm.benchmark_leaks import benchmark_leaks
 from jobsift.llm.exact_duplicates import exact_duplicates
+from jobsift.llm.filter_audit import filter_interactions
 from jobsift.llm.frames import held_out
 from jobsift.llm.language_model import fit_ngrams, perplexity_scores
 from jobsift.llm.languages import LanguageModel, text_languages
@@ -16,6 +18,7 @@ from jobsift.llm.main_text import page_texts
 from jobsift.llm.mixing import queued_documents, words_taken
 from jobsift.llm.near_duplicates import near_duplicates
 from jobsift.llm.quality import quality_scores
+from jobsift.llm.repeated_passages import WINDOW, repeated_passages
 from jobsift.llm.warc import lookup, write_archive
 
 
@@ -82,3 +85,19 @@ def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
     test = held_out("doc_id", 2, 7)
     scores = perplexity_scores(documents, fit_ngrams(documents.filter(~test)))
     return scores.select("doc_id", test.alias("held_out"), *[c for c in scores.columns if c != "doc_id"])
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document an earlier one has, and a digest of the rest."""
+    documents, shortened = repeated_passages(read_table(spark, folder, "documents"))
+    short = shortened.select("place", "text_key", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    gone = F.col("is_copy") & (F.col("n_words") >= WINDOW)
+    return documents.join(short.dropDuplicates(["place", "text_key"]), ["place", "text_key"], "left").select(
+        "doc_id", "n_words",
+        F.when(gone, F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
+        F.when(gone, F.sha2(F.lit(""), 256)).otherwise(F.coalesce("kept_sha256", "words_sha256")).alias("kept_sha256"))
+
+
+def filter_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source, in every order of applying them."""
+    return filter_interactions(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))

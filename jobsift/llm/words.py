@@ -71,9 +71,9 @@ def without_punctuation(texts: pa.Array) -> pa.Array:
     return texts
 
 
-def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(texts: pa.Array, keep_case: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and per text the offset of its first word
-    (one more offset than texts)."""
+    (one more offset than texts).  With ``keep_case``, A-Z stays as it is."""
     data, offsets = text_bytes(texts)
     inside = _IS_WORD[data]
     starts = inside.copy()
@@ -85,7 +85,7 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if not len(at):
         return np.zeros(0, np.uint64), bounds
     begins = np.flatnonzero(starts[inside])
-    chars = _LOWER[data[inside]].astype(np.uint64) + np.uint64(1)
+    chars = (data[inside] if keep_case else _LOWER[data[inside]]).astype(np.uint64) + np.uint64(1)
     lengths = np.diff(np.append(begins, len(chars)))
     places = np.arange(len(chars)) - np.repeat(begins, lengths)
     chars *= _power_table(int(lengths.max()))[places]
