@@ -182,6 +182,8 @@ TFIDF_MAX_DF = 0.9
 NB_SMOOTHING = 0.1
 DEFAULT_THRESHOLD = 0.5
 INGEST_THRESHOLD = 0.7
+# Titles labelled from here on judge a retrained title model; earlier ones train it.
+RETRAIN_CUTOFF = _dt.datetime(2025, 11, 1)
 
 # English stop words removed from titles before n-grams are formed: the
 # 318-word list of the scikit-learn text vectorizers, alphabetically.

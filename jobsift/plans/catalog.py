@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.operators import dimensions as dims
-from jobsift.operators import facts, merge, postings, quality, relevance, skills, staging
+from jobsift.operators import (facts, history, lookups, market, merge, postings, quality, relevance, skills,
+                               staging, vacancies)
 from jobsift.operators import salary as sal
 from jobsift.operators import attributes as attr
 from jobsift.plans import pipeline
@@ -166,6 +167,20 @@ def batch_dedupe(spark, folder):
     return postings.batch_dedupe(rows)
 
 
+def posting_history(spark, folder):
+    return saved(history.posting_history(_read(spark, folder, "raw_jobs"), batch_dedupe(spark, folder)),
+                 "posting-history")
+
+
+def refetch_list(spark, folder):
+    return lookups.refetch_list(*(_read(spark, folder, t) for t in ("job_pages", "job_details", "search_runs")))
+
+
+def detail_lookup_yield(spark, folder):
+    return lookups.detail_lookup_yield(
+        *(_read(spark, folder, t) for t in ("job_details", "job_pages", "search_runs")))
+
+
 def _upserted_landing(spark, folder) -> DataFrame:
     runs = _read(spark, folder, "search_runs")
     rows = postings.batch_dedupe(postings.landing_rows(_scan(spark, folder), runs))
@@ -179,6 +194,10 @@ def landing_upsert(spark, folder):
     return _upserted_landing(spark, folder)
 
 
+def vacancy_groups(spark, folder):
+    return vacancies.vacancy_groups(_upserted_landing(spark, folder))
+
+
 def staging_upsert(spark, folder):
     old = _initial_staging(spark, folder)
     new_rows = saved(staging.staging_rows(_upserted_landing(spark, folder)), "staging-rows")
@@ -486,6 +505,18 @@ def skill_salary_profile(spark, folder):
     return quality.skill_salary_profile(facts.with_measures(staged), skills.skill_extract(staged))
 
 
+def market_summary(spark, folder):
+    return market.market_summary(facts.with_measures(_staged(spark, folder)))
+
+
+def skill_trends(spark, folder):
+    return market.skill_trends(_staged(spark, folder), _skill_rows(spark, folder))
+
+
+def skill_demand_forecast(spark, folder):
+    return market.skill_demand_forecast(_staged(spark, folder), _skill_rows(spark, folder))
+
+
 def incremental_ingest(spark, folder):
     """Ingest ``job_pages`` as a stream of files, from the first one."""
     # As a pattern, the path may be a file or a folder of files.
@@ -501,9 +532,12 @@ def _tag(folder: str) -> str:
     return hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
 
 
+def _model_path(spark, folder, kind: str = "title") -> str:
+    return os.path.join(shared_root(spark), "models", f"{kind}-{_tag(folder)}")
+
+
 def _model(spark, folder):
-    path = os.path.join(shared_root(spark), "models", "title-" + _tag(folder))
-    return relevance.fit_or_load(_staged(spark, folder), path)
+    return relevance.fit_or_load(_staged(spark, folder), _model_path(spark, folder))
 
 
 def title_training_set(spark, folder):
@@ -529,6 +563,16 @@ def title_model_evaluation(spark, folder):
     return relevance.title_model_evaluation(_read(spark, folder, "title_labels"), model, vocab)
 
 
+def title_model_retrain(spark, folder):
+    return relevance.title_model_retrain(
+        _model(spark, folder), _read(spark, folder, "title_labels"),
+        _model_path(spark, folder, "candidate"), _model_path(spark, folder, "chosen"))
+
+
+def title_drift(spark, folder):
+    return relevance.title_drift(_scan(spark, folder), _read(spark, folder, "search_runs"), *_model(spark, folder))
+
+
 def ml_ingest_filter(spark, folder):
     """Posting copies that the title model keeps; the word rule decides when
     no staged title exists to train a model on."""

@@ -33,32 +33,55 @@ def _readable_page(body: Column) -> Column:
     return F.try_variant_get(parsed, "$.results", "array<variant>").isNotNull()
 
 
+def _whole_number(text: Column) -> Column:
+    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
+
+
 def _page_meta(job_pages: DataFrame) -> DataFrame:
-    """Per fetch: is it usable, and how many postings does it hold."""
+    """Per fetch: is it usable, how many postings does it hold, and how many exist."""
+    body = F.from_json("body", schemas.PAGE_BODY)
     return job_pages.select(
         "page_fetch_id", "run_id", "page", "fetched_at", "http_status",
         ((F.col("http_status") == 200) & _readable_page(F.col("body"))).alias("usable"),
-        F.size(F.from_json("body", schemas.PAGE_BODY).getField("results")).alias("n_results"),
+        F.size(body.getField("results")).alias("n_results"),
+        _whole_number(body.getField("totalResults")).alias("total_results"),
     )
 
 
-def scanned_fetches(job_pages: DataFrame) -> DataFrame:
-    """The fetch chosen for every page that a run's scan reads.
+def chosen_fetches(job_pages: DataFrame) -> DataFrame:
+    """One small row per run and page with the fetch to read: the latest usable
+    one (greatest fetched_at, then page_fetch_id), or null without one.
 
-    Per run and page the latest usable fetch wins (greatest fetched_at, then
-    page_fetch_id).  Pages are walked upward from the run's lowest page; the
-    first later page with no results ends the run.  The choice, one small row per
-    page, is written once, so that bodies are read for it a single time.
+    ``attempts``, ``last_status`` and ``total_results`` (the greatest that a usable
+    fetch states) describe all fetches of the page.  The rows are written once, so
+    that bodies are read for them a single time.
     """
-    latest = F.when(F.col("usable"), F.struct("fetched_at", "page_fetch_id"))
-    pages = saved(_page_meta(job_pages).groupBy("run_id", "page")
-                  .agg(F.max_by(F.struct("page_fetch_id", "n_results"), latest).alias("f"))
-                  .select("run_id", "page", "f.*"), "pages")
+    latest = F.struct("fetched_at", "page_fetch_id")
+    return saved(_page_meta(job_pages).groupBy("run_id", "page")
+                 .agg(F.max_by(F.struct("page_fetch_id", "n_results"), F.when(F.col("usable"), latest)).alias("f"),
+                      F.count(F.lit(1)).alias("attempts"), F.max_by("http_status", latest).alias("last_status"),
+                      F.max(F.when(F.col("usable"), F.col("total_results"))).alias("total_results"))
+                 .select("run_id", "page", "f.*", "attempts", "last_status", "total_results"), "pages")
+
+
+def run_ends(pages: DataFrame) -> DataFrame:
+    """The page (``end_page``) that ends each run: the first without results after
+    the run's lowest page.  ``pages`` is ``chosen_fetches``."""
     first = pages.groupBy("run_id").agg(F.min("page").alias("first_page"))
-    ends = (pages.filter("n_results = 0").join(first, "run_id").filter("page > first_page")
+    return (pages.filter("n_results = 0").join(first, "run_id").filter("page > first_page")
             .groupBy("run_id").agg(F.min("page").alias("end_page")))
+
+
+def scanned_fetches(job_pages: DataFrame) -> DataFrame:
+    """The fetch chosen for every page that a run's scan reads: its usable pages,
+    upward from the lowest, before the one that ends the run."""
+    return fetches_before_end(chosen_fetches(job_pages))
+
+
+def fetches_before_end(pages: DataFrame) -> DataFrame:
+    """``scanned_fetches`` of pages that ``chosen_fetches`` gave."""
     return (
-        pages.join(ends, "run_id", "left")
+        pages.join(run_ends(pages), "run_id", "left")
         .filter(F.col("page_fetch_id").isNotNull()
                 & (F.col("end_page").isNull() | (F.col("page") < F.col("end_page"))))
         .select("page_fetch_id", "run_id", "page", "n_results")
@@ -100,13 +123,12 @@ def _posting_rows(job_pages: DataFrame, fetches: DataFrame, search_runs: DataFra
         F.posexplode(body.getField("results")).alias("pos", "posting"),
     )
     runs = search_runs.select("run_id", "source_name")
-    total = F.col("total_raw")
     return exploded.join(runs, "run_id", "left").select(
         "page_fetch_id", "run_id", "source_name",
         F.col("page").cast("int").alias("page"),
         F.col("pos").cast("int").alias("pos"),
         F.from_json("posting", "jobId string").getField("jobId").alias("job_id"),
-        F.when(total.rlike(r"^-?[0-9]+$"), total.try_cast("bigint")).alias("total_results"),
+        _whole_number(F.col("total_raw")).alias("total_results"),
         "posting",
     )
 
@@ -133,6 +155,17 @@ def capped_page_scan(job_pages: DataFrame, search_runs: DataFrame) -> DataFrame:
     return _posting_rows(job_pages, fetches, search_runs).select(*SCAN_COLUMNS)
 
 
+def readable_detail() -> Column:
+    """True for a successful detail fetch whose body is a JSON object."""
+    is_object = F.schema_of_variant(F.try_parse_json("body")).startswith("OBJECT")
+    return F.coalesce((F.col("http_status") == 200) & is_object, F.lit(False))
+
+
+def detail_description() -> Column:
+    """The description in a detail fetch's body, without outer white space."""
+    return strip_ws(F.from_json("body", schemas.DETAIL_BODY).getField("jobDescription"))
+
+
 def job_detail_scan(job_details: DataFrame) -> DataFrame:
     """One typed row per successful detail fetch, keyed (run_id, job_id).
 
@@ -143,8 +176,7 @@ def job_detail_scan(job_details: DataFrame) -> DataFrame:
         "run_id", "job_id", "fetched_at", "http_status", "body",
         F.from_json("body", schemas.DETAIL_BODY).alias("d"),
     )
-    is_object = F.schema_of_variant(F.try_parse_json("body")).startswith("OBJECT")
-    return parsed.filter((F.col("http_status") == 200) & is_object).select(
+    return parsed.filter(readable_detail()).select(
         "run_id",
         strip_ws(F.col("job_id")).alias("job_id"),
         strip_ws(F.col("d.jobDescription")).alias("description"),
