@@ -17,12 +17,17 @@ from jobsift import config
 from jobsift.functions.text import decode_entities
 
 #: Words before an amount that say it is pay, and that it is not.
-PAY_CUES = ("salary", "salaries", "pay", "paying", "package", "remuneration", "rate", "earn", "earning", "offer",
+PAY_CUES = ("salary", "salaries", "pay", "pays", "paying", "package", "remuneration", "rate", "earn", "earning", "offer",
             "compensation", "wage")
 OTHER_CUES = ("budget", "bonus", "allowance", "voucher", "vouchers", "turnover", "revenue", "funding", "raised",
-              "fee", "referral", "worth", "save", "discount", "pension")
-#: Words right after an amount that say it is not pay.
-OTHER_ENDS = ("bonus", "budget", "allowance", "voucher", "vouchers", "referral", "million", "billion", "bn", "m")
+              "fee", "referral", "worth", "save", "saving", "savings", "discount", "pension", "rent", "deposit")
+#: Words before an amount that holds extra earnings; it counts if there is no other.
+EXTRA_CUES = ("ote", "on target earnings", "commission")
+#: Words after an amount that say it is not pay, and words that may stand between.
+OTHER_ENDS = ("bonus", "budget", "allowance", "voucher", "vouchers", "referral", "rent", "deposit", "turnover",
+              "savings", "million", "billion", "bn", "m")
+BEFORE_ENDS = ("in", "of", "car", "travel", "training", "learning", "personal", "development", "relocation", "annual",
+               "monthly", "welcome", "joining", "signing", "sign-on", "retention", "performance", "flexible")
 #: Spellings of each pay period after an amount or before "rate".
 UNITS = {
     "per hour": ("hour", "hr", "h", "hourly"),
@@ -34,6 +39,10 @@ UNITS = {
 #: The largest amount that makes sense for each period, smallest first.  An
 #: amount without a stated period belongs to the first that it fits.
 LARGEST = {"per hour": 100, "per day": 1_500, "per month": 8_000}
+#: The largest yearly amount that is taken for pay.
+LARGEST_PAY = 1_000_000
+#: Separate amounts that differ by a larger factor are not one range of pay.
+SPREAD = 2.5
 #: The largest amount that is believed when the text states the period.
 LARGEST_STATED = {"per hour": 500, "per day": 5_000, "per week": 15_000, "per month": 50_000}
 
@@ -43,11 +52,11 @@ _CURRENCY = r"£|gbp"
 _WORDS = "|".join(sorted({w for names in UNITS.values() for w in names}, key=len, reverse=True))
 # Groups: cue, currency, number, k, currency, number, k, unit, other end.
 _AMOUNT = (
-    rf"(?:\b((?:(?:{_WORDS})\s+)?(?:{'|'.join(PAY_CUES + OTHER_CUES)}))\b[^.;!?£\d]{{0,25}})?"
+    rf"(?:\b((?:(?:{_WORDS})\s+)?(?:{'|'.join(PAY_CUES + OTHER_CUES + EXTRA_CUES)}))\b[^.;!?£\d]{{0,25}})?"
     rf"({_CURRENCY})?{_SPACE}?(?<![\w.,])({_NUMBER}){_SPACE}?(k\b)?"
     rf"(?:{_SPACE}*(?:-|–|—|\bup to\b|\bto\b|\band\b){_SPACE}*({_CURRENCY})?{_SPACE}?({_NUMBER}){_SPACE}?(k\b)?)?"
     rf"(?![\d%])(?:{_SPACE}*(?:\bper\b|\bp/|/|\ban?\b|\bp\.?(?=[ahdwm]\b)){_SPACE}*({_WORDS})\b|{_SPACE}*\b(pcm|hourly|daily|weekly|monthly|annually)\b)?"
-    rf"(?:{_SPACE}*({'|'.join(OTHER_ENDS)})\b)?"
+    rf"(?:{_SPACE}*(?:(?:{'|'.join(BEFORE_ENDS)}){_SPACE}+){{0,2}}({'|'.join(OTHER_ENDS)})\b)?"
 )
 _FIND = "(?i)" + _AMOUNT
 
@@ -76,11 +85,13 @@ def _reading(mention: Column) -> Column:
     currency = (part(2) != "") | (part(5) != "")
     period = F.coalesce(_unit(part(8)), _unit(part(9)), _unit(F.regexp_extract(cue, r"^(\w+)\s", 1)))
     cue_word = F.regexp_extract(cue, r"(\w+)$", 1)
+    is_extra = cue.rlike(f"(?:{'|'.join(EXTRA_CUES)})$")
     is_pay_cue = cue_word.isin(*PAY_CUES)
     money = currency | k_first | k_second | (is_pay_cue & (lo >= 10_000))
     other = cue_word.isin(*OTHER_CUES) | (part(10) != "")
-    rank = is_pay_cue.cast("int") * 2 + period.isNotNull().cast("int") * 2 + currency.cast("int")
-    return F.struct(F.when(money & ~other & (hi > 0), rank).alias("rank"), F.least(lo, hi).alias("lo"),
+    rank = (is_pay_cue.cast("int") * 2 + period.isNotNull().cast("int") * 2 + currency.cast("int")
+            - is_extra.cast("int") * 10)
+    return F.struct(F.when(money & ~other & (hi > 0) & (hi <= LARGEST_PAY), rank).alias("rank"), F.least(lo, hi).alias("lo"),
                     F.greatest(lo, hi).alias("hi"), F.when(currency, F.lit("GBP")).alias("currency"),
                     period.alias("period"))
 
@@ -88,8 +99,8 @@ def _reading(mention: Column) -> Column:
 def with_parsed_salary(df: DataFrame, description: str, out: str = "parsed") -> DataFrame:
     """Add ``out`` = struct(lo, hi, currency, period) read from the whole text.
 
-    A single amount is both bounds.  Where several amounts rank alike for the
-    same period, such as one for each place of work, the range spans them.
+    A single amount is both bounds.  Where several amounts of like size rank alike
+    for the same period, such as one for each place of work, the range spans them.
     All fields are null without an amount; the struct is null without a text.
     """
     found = F.filter(F.transform(
@@ -99,7 +110,9 @@ def with_parsed_salary(df: DataFrame, description: str, out: str = "parsed") ->
     top = F.array_max(F.transform("_found", lambda r: r["rank"]))
     staged = staged.withColumn("_found", F.filter("_found", lambda r: r["rank"] == top))
     best = F.get("_found", F.lit(0))
-    alike = F.filter("_found", lambda r: r["period"].eqNullSafe(F.get(F.col("_found"), F.lit(0))["period"]))
+    alike = F.filter("_found", lambda r: r["period"].eqNullSafe(best["period"])
+                     & (r["hi"] <= SPREAD * best["lo"]) & (SPREAD * r["lo"] >= best["hi"])
+                     | ((r["lo"] == best["lo"]) & (r["hi"] == best["hi"])))
     return staged.withColumn(out, F.when(
         F.length(description) > 0,
         F.struct(F.array_min(F.transform(alike, lambda r: r["lo"])).alias("lo"),

@@ -9,24 +9,20 @@ checkpoint folder, each in a folder of its own.
 from __future__ import annotations
 
 import hashlib
-import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.operators import dimensions as dims
-from jobsift.operators import (facts, history, lookups, market, merge, postings, quality, relevance, skills,
-                               staging, vacancies)
-from jobsift.operators import salary as sal
-from jobsift.operators import attributes as attr
+from jobsift import schemas
+from jobsift.operators import (attributes as attr, cleanup, dimensions as dims, facts, history, lookups, market,
+                               merge, postings, quality, relevance, salary as sal, skills, staging, vacancies)
 from jobsift.plans import pipeline
 from jobsift.session import ensure_utc, new_output_dir, saved, shared_root, write_table
 from jobsift.sources import captures, landing as landing_source
 from jobsift.streaming.incremental import incremental_ingest as stream_ingest
 
 KEY = ["source_name", "job_id"]
-LOG = logging.getLogger(__name__)
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -159,7 +155,10 @@ def detail_merge(spark, folder):
 
 
 def landing_rows(spark, folder):
-    return postings.landing_rows(_scan(spark, folder), _read(spark, folder, "search_runs"))
+    """Landing rows of all copies; the copies without an id are counted in ``missing-ids``."""
+    scan = saved(_scan(spark, folder), "scan")
+    saved(cleanup.missing_ids(scan), "missing-ids")
+    return postings.landing_rows(scan, _read(spark, folder, "search_runs"))
 
 
 def batch_dedupe(spark, folder):
@@ -215,28 +214,28 @@ def skills_upsert(spark, folder):
     return spark.read.parquet(path)
 
 
-def _rewritten(name: str, old: DataFrame, new: DataFrame) -> DataFrame:
-    """A table written anew without some of its rows, whose number is logged."""
-    table = saved(new, name)
-    LOG.info("%s: %d rows removed", name, old.count() - table.count())
-    return table
+def _stored_tables(spark, folder) -> dict[str, DataFrame]:
+    return {"landing": _read(spark, folder, "raw_jobs"), "staging": _initial_staging(spark, folder),
+            "skills": _initial_skills(spark, folder)}
 
 
 def expired_purge(spark, folder):
-    staged = _staged(spark, folder)
-    kept = _rewritten("staging", staged, merge.expired_purge(staged))
-    return kept.select("source_name", "job_id", "job_title", "expires_at")
+    """Staging without expired postings; ``removed-rows`` beside it tells how many went."""
+    path = new_output_dir(spark, "purge")
+    cleanup.clean_tables({"staging": _initial_staging(spark, folder)}, path, duplicates=False)
+    return spark.read.parquet(f"{path}/staging").select("source_name", "job_id", "job_title", "expires_at")
 
 
 def duplicate_cleanup(spark, folder):
-    """Landing, staging and skills without repeated keys; returns landing."""
-    raw = _read(spark, folder, "raw_jobs")
-    staged, skill_table = _initial_staging(spark, folder), _initial_skills(spark, folder)
-    _rewritten("staging", staged, merge.keep_latest(
-        staged, merge.LANDING_KEY, ["updated_at", "staging_id"]))
-    _rewritten("skills", skill_table, merge.keep_latest(
-        skill_table, merge.SKILL_KEY, ["extracted_at", "id"]))
-    return _rewritten("landing", raw, merge.duplicate_cleanup(raw))
+    """Landing, staging and skills without repeated keys; returns landing.  The number of
+    rows that went from each is in ``removed-rows`` beside them."""
+    path = new_output_dir(spark, "duplicates")
+    cleanup.clean_tables(_stored_tables(spark, folder), path, expired=False)
+    return spark.read.parquet(f"{path}/landing").select(*schemas.LANDING_COLUMNS)
+
+
+def table_cleanup(spark, folder):
+    return cleanup.clean_tables(_stored_tables(spark, folder), new_output_dir(spark, "cleanup"))
 
 
 # ------------------------------------------------------------ attributes
@@ -416,7 +415,8 @@ def fact_job_skill(spark, folder):
 
 def salary_band_distribution(spark, folder):
     staged = _initial_staging(spark, folder)
-    return quality.salary_band_distribution(facts.fact_jobs(staged), dims.dim_salaryband(staged))
+    bands = dims.dim_salaryband(staged)
+    return quality.salary_band_distribution(facts.with_band_keys(facts.with_measures(staged), bands), bands)
 
 
 def star_schema_refresh(spark, folder):

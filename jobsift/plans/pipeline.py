@@ -64,9 +64,8 @@ def run_batch(job_pages: DataFrame, search_runs: DataFrame, job_details: DataFra
     scanned = capped_page_scan(job_pages, search_runs)
     if title_model is not None:
         model, vocab = title_model
-        keys = relevance.ml_ingest_filter(scanned, model, vocab, True, threshold,
-                                          rules.include, rules.exclude).select("run_id", "page", "pos")
-        kept = scanned.join(keys, ["run_id", "page", "pos"], "left_semi")
+        kept = relevance.ml_ingest_filter(scanned, model, vocab, True, threshold,
+                                          rules.include, rules.exclude).drop("job_title", "probability")
     else:
         kept = postings.title_filter(scanned, rules.include, rules.exclude).drop("job_title")
     live = postings.expiry_filter(kept, search_runs).drop("expires_at")

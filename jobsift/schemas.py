@@ -104,6 +104,9 @@ SKILLS = T.StructType([
     T.StructField("proficiency_level", T.StringType()),
 ])
 
+# The declared skills table keeps a column for the pattern that found a skill.
+SKILLS_TABLE = T.StructType(SKILLS.fields + [T.StructField("matched_pattern", T.StringType())])
+
 STAGING_COLUMNS = [f.name for f in STAGING.fields]
 STAGING_ROW_COLUMNS = [f.name for f in STAGING_ROW.fields]
 LANDING_COLUMNS = [f.name for f in LANDING.fields]

@@ -34,7 +34,7 @@ def declare_tables(spark: SparkSession, root: str) -> dict[str, str]:
     """Create the staging and skills tables under ``root`` when absent, empty;
     existing tables are left untouched.  Returns their paths."""
     paths = {"staging": os.path.join(root, "staging"), "skills": os.path.join(root, "skills")}
-    for name, schema in (("staging", schemas.STAGING), ("skills", schemas.SKILLS)):
+    for name, schema in (("staging", schemas.STAGING), ("skills", schemas.SKILLS_TABLE)):
         path = paths[name]
         try:
             spark.read.parquet(path)

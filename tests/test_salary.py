@@ -27,6 +27,14 @@ TEXTS = [
     ("Learning budget of £1,500 a year.", None, None, None, None),
     ("A £2,000 bonus and £3m turnover", None, None, None, None),
     ("x" * 5000 + ". £880 per day outside IR35.", 880, 880, "GBP", "per day"),
+    ("£30,000 to £35,000 pro rata plus a £3,000 car allowance", 30000, 35000, "GBP", None),
+    ("Our client, a £50,000,000 business, pays £40k", 40000, 40000, "GBP", None),
+    ("£28,000 - £32,000 (OTE £60,000)", 28000, 32000, "GBP", None),
+    ("OTE £60,000", 60000, 60000, "GBP", None),
+    ("£1,200 per month rent. £450 per day", 450, 450, "GBP", "per day"),
+    ("£45,000 plus bonus. £2,000 annual training budget", 45000, 45000, "GBP", None),
+    ("£20,000 for juniors, £80,000 for leads", 20000, 20000, "GBP", None),
+    ("£20,000 - £80,000", 20000, 80000, "GBP", None),
     ("Competitive salary, reviewed annually. Join 3 analysts in 2025", None, None, None, None),
 ]
 
