@@ -233,7 +233,9 @@ def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
 
     anchors = (measured.filter("n_words >= %d" % WINDOW).dropDuplicates(["place", "text_key"])
                .join(first, ["place", "text_key"]).select("place", "text_key", F.explode("anchors").alias("anchor")))
-    shared = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
+    # Written tables as one side let Spark split anchors and windows that very many texts have.
+    shared = saved(anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1"),
+                   "shared-anchors")
     is_common = F.col("texts") > block_documents
     lists = (anchors.join(shared, "anchor").groupBy("place", "text_key")
              .agg(F.collect_list(F.when(~is_common, F.col("anchor"))).alias("anchors"),
@@ -245,7 +247,9 @@ def repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     factors = blocks.mapInArrow(_parsed, "place long, text_key long, first long, end long")
     windows = texts.filter(F.size("common") > 0).mapInArrow(
         _window_hashes, "hash long, other long, place long, text_key long, first long")
-    earliest = windows.groupBy("hash", "other").agg(F.min("place").alias("earliest"))
+    earliest = saved(windows.groupBy("hash", "other")
+                     .agg(F.min("place").alias("earliest"), F.max("place").alias("latest"))
+                     .filter("earliest < latest").drop("latest"), "common-windows")
     common = (windows.join(earliest, ["hash", "other"]).filter("place > earliest")
               .select("place", "text_key", "first", (F.col("first") + WINDOW).alias("end")))
     spans = factors.unionByName(common).groupBy("place", "text_key").agg(
