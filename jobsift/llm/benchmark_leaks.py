@@ -8,7 +8,8 @@ of its answer, in their order and close together.  So copies with other
 punctuation, or with some words changed, added or left out, are found too.
 
 The index of at most ``INDEX_BYTES`` of items travels to the tasks.  A larger
-benchmark is taken in blocks of that size, one after the other.
+benchmark is taken in blocks of that size, one after the other, with weights from all
+of it.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from __future__ import annotations
 import math
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.llm.words import hashed_words, slices, without_punctuation
+from jobsift.session import saved
 
 INDEX_BYTES = 16_000_000
 #: Share of an item's total BM25 weight that a passage must cover.
@@ -62,34 +65,48 @@ def _in_order(part: list[int], passage: list[int], least: float) -> float:
     return best / n if best >= least * n and best else 0.0
 
 
+class Statistics(NamedTuple):
+    """What BM25 weights take from the whole benchmark: its items with words, their mean
+    and greatest number of words, and how many items have each term."""
+    items: int
+    mean: float
+    longest: int
+    frequency: Mapping[int, int]
+
+
+def _item_words(question: str | None, answer: str | None) -> tuple[np.ndarray, np.ndarray]:
+    return hashed_words(without_punctuation(pa.array([question, answer], pa.string())))
+
+
 class ItemIndex:
     """BM25 postings of benchmark items, searched with block-max WAND.
 
     Weights are divided by the item's own total, so a score is the share of
     the item that the query covers."""
 
-    def __init__(self, items: list[tuple], covered: float = COVERED, overlap: float = OVERLAP):
-        """``items``: (id, question, answer); an answer may be None."""
+    def __init__(self, items: list[tuple], whole: Statistics, covered: float = COVERED, overlap: float = OVERLAP):
+        """``items``: (id, question, answer) of a part of the benchmark; an answer may be
+        None.  ``whole`` describes all of it, so parts find what one index would."""
         self.covered, self.overlap = covered, overlap
         self.ids, self.parts, texts = [], [], []
         for item, question, answer in items:
-            words, at = hashed_words(without_punctuation(pa.array([question, answer], pa.string())))
+            words, at = _item_words(question, answer)
             if len(words):
                 cut = at[1] if at[2] > at[1] else len(words) - math.ceil(len(words) * ANSWER_SHARE)
                 self.ids.append(item)
                 texts.append(words)
                 self.parts.append([p.tolist() for p in (words[:cut], words[cut:]) if len(p)])
-        self.longest = max(map(len, texts), default=1)
+        self.longest = whole.longest
         found: dict[int, list] = defaultdict(list)
         for i, words in enumerate(texts):
             for term, count in zip(*(x.tolist() for x in np.unique(words, return_counts=True))):
                 found[term].append((i, count))
-        mean = sum(map(len, texts)) / max(1, len(texts))
         total = np.zeros(len(texts))
         weights = {}
         for term, postings in found.items():
-            rarity = math.log(1 + (len(texts) - len(postings) + 0.5) / (len(postings) + 0.5))
-            weights[term] = [rarity * c * (_K1 + 1) / (c + _K1 * (1 - _B + _B * len(texts[i]) / mean))
+            having = whole.frequency[term]
+            rarity = math.log(1 + (whole.items - having + 0.5) / (having + 0.5))
+            weights[term] = [rarity * c * (_K1 + 1) / (c + _K1 * (1 - _B + _B * len(texts[i]) / whole.mean))
                              for i, c in postings]
             for (i, _), w in zip(postings, weights[term]):
                 total[i] += w
@@ -204,17 +221,36 @@ class ItemIndex:
                 yield at + int(passage[starts[k]]), terms[starts[k]:ends[k]].tolist(), group
 
 
+def _item_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each item's number of words and its distinct terms."""
+    for batch in batches:
+        blocks, found = batch.column("block").to_pylist(), [
+            _item_words(q, a)[0] for q, a in zip(*(batch.column(c).to_pylist() for c in ("question", "answer")))]
+        yield pa.record_batch([pa.array(blocks, pa.int64()), pa.array(map(len, found), pa.int64()),
+                               pa.array([np.unique(words).view(np.int64) for words in found], pa.list_(pa.int64()))],
+                              ["block", "n_words", "terms"])
+
+
 def item_indexes(benchmark: DataFrame, question: str = "text", answer: str | None = None,
-                 item_id: str = "item_id", **options) -> Iterator[ItemIndex]:
-    """The benchmark's index, in blocks of bounded size."""
+                 item_id: str = "item_id", block_bytes: int = INDEX_BYTES, **options) -> Iterator[ItemIndex]:
+    """The benchmark's index, in blocks of bounded size.  Terms are weighed by the whole
+    benchmark, so that the number of blocks changes no result."""
     items = benchmark.select(item_id, F.col(question).alias("question"),
                              (F.col(answer) if answer else F.lit(None)).cast("string").alias("answer"))
     size = items.agg(F.sum(F.coalesce(F.octet_length("question"), F.lit(0))
                            + F.coalesce(F.octet_length("answer"), F.lit(0)) + 16)).first()[0] or 0
-    blocks = math.ceil(size / INDEX_BYTES)
+    blocks = math.ceil(size / block_bytes)
+    items = items.withColumn("block", F.pmod(F.xxhash64("question", item_id), F.lit(max(1, blocks))))
+    terms = saved(items.mapInArrow(_item_terms, "block long, n_words long, terms array<long>"), "item-terms")
+    count, mean, longest = terms.filter("n_words > 0").agg(
+        F.count(F.lit(1)), F.avg("n_words"), F.max("n_words")).first()
+    having = saved(terms.select("block", F.explode("terms").alias("term")).groupBy("term")
+                   .agg(F.count(F.lit(1)).alias("items"), F.collect_set("block").alias("blocks"))
+                   .select(F.explode("blocks").alias("block"), "term", "items"), "item-frequencies")
     for k in range(blocks):
-        rows = items.filter(F.pmod(F.xxhash64("question", item_id), F.lit(blocks)) == k)
-        yield ItemIndex([tuple(r) for r in rows.collect()], **options)
+        frequency = {r["term"] % (1 << 64): r["items"] for r in having.filter(F.col("block") == k).collect()}
+        yield ItemIndex([tuple(r)[:3] for r in items.filter(F.col("block") == k).collect()],
+                        Statistics(count, mean or 1.0, longest or 1, frequency), **options)
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_id: str = "doc_id",

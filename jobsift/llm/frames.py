@@ -21,8 +21,8 @@ def fresh_name(df: DataFrame, base: str) -> str:
 def held_out(doc_id: Column | str, fold: int, folds: int) -> Column:
     """True for documents of one test fold: CRC-32 of the id's text, modulo
     ``folds``.  A null id counts as the empty text."""
-    return F.crc32(F.coalesce(F.col(doc_id) if isinstance(doc_id, str) else doc_id,
-                              F.lit("")).cast("string")) % folds == fold
+    id_text = (F.col(doc_id) if isinstance(doc_id, str) else doc_id).cast("string")
+    return F.crc32(F.coalesce(id_text, F.lit(""))) % folds == fold
 
 
 def lower_ascii(text: Column) -> Column:

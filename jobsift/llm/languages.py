@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -143,6 +144,9 @@ def text_languages(docs: DataFrame, model: LanguageModel, text: str = "text", do
         for batch in batches:
             for part in slices(batch, "text"):
                 parts = model.proportions(part.column("text"))
+                # Dashes, currency signs and pictures are no letters of any language.
+                lettered = pc.fill_null(pc.match_substring_regex(part.column("text"), r"\pL"), False)
+                parts[~lettered.to_numpy(zero_copy_only=False)] = 0
                 score = parts.max(axis=1, initial=0)
                 best = [model.names[k] if s > 0 else UNKNOWN
                         for k, s in zip(parts.argmax(axis=1) if model.names else score, score)]

@@ -3,7 +3,8 @@
 The page's parser events become lines, one for each block of text.  A line's
 text-to-tag ratio is its characters per tag; the ratios are smoothed along the
 page with a Gaussian, which joins an article's short lines to the long ones
-around them, and the lines above a threshold mark the regions of content.
+around them, and the lines above a threshold mark the region of content.  The
+element that holds the region gives all its text, however short some lines are.
 
 Names such as ``sidebar`` mark what is around an article, but also the layout of
 elements that hold it.  So a marked element counts as content if it encloses the
@@ -27,11 +28,20 @@ from pyspark.sql import functions as F
 SIGMA = 1.5
 #: Lines count as content from this share of the page's mean smoothed ratio on.
 THRESHOLD = 0.5
+#: Characters of a usual paragraph.  Longer ones count no more, so that a single one
+#: doesn't outweigh the rest of an article.
+PARAGRAPH = 200
+#: Grouping elements within each other that are told apart.
+DEPTH = 60
+#: Share of the region that an element must hold to give all its text.
+HELD = 0.8
 
 _BLOCKS = set("""address article aside blockquote body caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section
     summary table tbody td tfoot th thead tr ul""".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that group blocks of text.
+_GROUPS = set("article body center div form main section table td".split())
 #: Elements that never hold an article's text.
 _ASIDE = set("""aside button dialog footer head iframe menu nav noscript object script select style svg
     template textarea title""".split())
@@ -50,8 +60,9 @@ ARTICLE_CHARS = 200
 
 
 class _Lines(HTMLParser):
-    """Collects lines: text, tags before its end, and region.  What an aside
-    holds is left out, also in the middle of a line.
+    """Collects lines: text, tags before its end, region, and the numbers of the
+    grouping elements around it, from the outermost.  What an aside holds is left out,
+    also in the middle of a line.
 
     Elements marked by a name, and forms, are asides unless their number is in
     ``content``.  ``chars`` has the characters outside links for the innermost
@@ -64,15 +75,15 @@ class _Lines(HTMLParser):
         self.chars: dict[int, int] = defaultdict(int)
         self.articles: dict[str, int] = {}  # the marked element around the first article and main
         self.elements = 0
-        self.lines: list[tuple[str, int, int]] = []
+        self.lines: list[tuple[str, int, int, tuple[int, ...]]] = []
         self.text: list[str] = []
         self.tags = self.regions = 0
-        # Element, aside, region, innermost marked element, never content
-        self.open: list[tuple[str, bool, int, int, bool]] = [("", False, 0, 0, False)]
+        # Element, aside, region, innermost marked element, never content, groups around
+        self.open: list[tuple[str, bool, int, int, bool, tuple[int, ...]]] = [("", False, 0, 0, False, (0,))]
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            self.lines.append((text, self.tags, self.open[-1][2]))
+            self.lines.append((text, self.tags, self.open[-1][2], self.open[-1][5]))
             self.tags = 0
         self.text = []
 
@@ -87,7 +98,7 @@ class _Lines(HTMLParser):
         if tag in _VOID:
             return
         self.elements += 1
-        _, aside, region, mark, never = self.open[-1]
+        _, aside, region, mark, never, groups = self.open[-1]
         names = {w for k, v in attrs if k in ("class", "id", "role") and v
                  for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", v).lower())}
         never = never or tag in _ASIDE or (tag == "header" and not region)
@@ -104,7 +115,9 @@ class _Lines(HTMLParser):
         if tag in ("article", "main") and not region:
             self.regions += 1
             region = self.regions
-        self.open.append((tag, aside, region, mark, never))
+        if tag in _GROUPS and len(groups) < DEPTH:
+            groups = (*groups, self.elements)
+        self.open.append((tag, aside, region, mark, never, groups))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -121,7 +134,7 @@ class _Lines(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        tag, aside, _, mark, never = self.open[-1]
+        tag, aside, _, mark, never, _ = self.open[-1]
         if not aside:
             self.text.append(data)
         if not never and tag != "a":
@@ -175,20 +188,26 @@ def main_text(html: str | None, sigma: float = SIGMA, threshold: float = THRESHO
     if enclosing := parser.enclosing():
         parser = _parsed(html, enclosing)
     lines = parser.lines
-    ratios = np.array([len(text) / (1 + tags) for text, tags, _ in lines])
     if not lines:
         return ""
-    level = smoothed(ratios, sigma)
+    sizes = np.array([min(len(line[0]), PARAGRAPH) for line in lines], float)
+    level = smoothed(sizes / [1 + line[1] for line in lines], sigma)
     content = level >= threshold * level.mean()
     # An article's element holds it whole, however short some of its lines are.
-    mass: dict[int, float] = {}
-    for (text, _, region), chosen in zip(lines, content):
+    mass: dict[int, float] = defaultdict(float)
+    held: dict[int, float] = defaultdict(float)
+    for (text, _, region, groups), size, chosen in zip(lines, sizes, content):
         if chosen:
-            mass[region] = mass.get(region, 0) + len(text)
+            mass[region] += len(text)
+            for group in groups:
+                held[group] += size
     whole = {r for r, n in mass.items() if r and n >= 0.2 * max(mass.values())}
     if whole:
-        content = np.array([region in whole for _, _, region in lines])
-    elif content.any():
+        content = np.array([line[2] in whole for line in lines])
+    else:
+        # Elements are numbered from the outside in, so the last is the innermost.
+        holder = max(group for group, size in held.items() if size >= HELD * held[0])
+        content |= np.array([holder in line[3] for line in lines])
         content[np.flatnonzero(content)[0]:np.flatnonzero(content)[-1] + 1] = True
     return "\n".join(line[0] for line, chosen in zip(lines, content) if chosen)
 

@@ -108,18 +108,17 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", doc
     """The mixed documents in the order in which they are served.
 
     All columns of the input plus ``epoch`` (0 for a document's first use) and
-    ``finish_time`` (0 to 1).  A source's last document is cut after the word
-    that meets its target.  Documents without words are not served.
+    ``finish_time``, a source's words up to the document's end by its target.  All
+    sources reach their targets at time 1, which spends the total budget, so the mix
+    ends there.  The document of each source that lies across the end is served whole
+    or not at all, whichever is nearer to the target.  Documents without words are not
+    served.
     """
     queued = queued_documents(docs, text, source, doc_id, weights, share, epochs)
     left = [c for c in docs.columns if c in queued.columns and c.lower() not in ("epoch", "finish_time")]
-    words = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
     return (
         queued.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-        .withColumn("taken", _taken(F.col("epoch"))).filter("taken > 0")
-        .withColumn(text, F.when(F.col("taken") < F.col("size"),
-                                 F.array_join(F.slice(words, F.lit(1), F.col("taken").cast("int")), ""))
-                    .otherwise(F.col(text)))
-        .withColumn("finish_time", (F.col("epoch") * F.col("source_size") + F.col("served") + F.col("taken"))
+        .withColumn("taken", _taken(F.col("epoch"))).filter("taken > 0 and 2 * taken >= size")
+        .withColumn("finish_time", (F.col("epoch") * F.col("source_size") + F.col("served") + F.col("size"))
                     / F.col("target"))
         .select(*left, "epoch", "finish_time").orderBy("finish_time", doc_id, "epoch"))

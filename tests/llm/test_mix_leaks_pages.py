@@ -33,7 +33,11 @@ def test_sources_meet_their_targets(spark):
     assert sorted((str(r.doc_id), r.source or "", r.taken) for r in rows) == \
         sorted((str(r.doc_id), r.source or "", r.taken) for r in again.collect())
     mixed = mix_sources(table).collect()
-    assert sum(len(r.text.split()) for r in mixed) == sum(r.taken for r in rows)
+    assert {(r.doc_id, r.text) for r in mixed} <= {(i, t) for i, t, _, _ in docs}  # whole texts only
+    for source, (target, _) in targets.items():
+        longest = max(r.size for r in rows if r.source == source)
+        given = sum(len(r.text.split()) for r in mixed if r.source == source)
+        assert abs(given - target) <= longest / 2 + 1
     assert [r.finish_time for r in mixed] == sorted(r.finish_time for r in mixed)
     assert queued_documents(table.limit(0)).count() == mix_sources(table.limit(0)).count() == 0
 
@@ -70,6 +74,17 @@ def test_edited_items_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in got) == [(100 * k + i, i) for k in range(4) for i in range(60)]
 
 
+def test_leaks_do_not_depend_on_blocks(spark):
+    common = words(12)
+    items = [(i, f"{common} {words(RNG.randrange(4, 30))}") for i in range(80)]
+    docs = [(i, f"{words(60)} {' '.join(t.split()[RNG.randrange(14):])} {words(30)}") for i, t in items]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = [sorted((r.doc_id, r.item_id, round(r.score, 9)) for r in benchmark_leaks(table, benchmark, block_bytes=size).collect())
+             for size in (16_000_000, 3_000)]
+    assert found[0] == found[1] and 0 < len(found[0]) < 80
+
+
 def test_archive_round_trip(spark):
     long = "é" * 80
     pages = [(1, "http://b.example.com/x?q=1", long), (2, "https://u@A.example.com:80/", long), (3, None, None),
@@ -124,3 +139,20 @@ def test_layout_names_around_the_article():
     for page in (f"<div>{story}</div>{replies}", f"<article>{story}{replies}</article>",
                  f'<div class="no-sidebar"><div>{story}</div>{replies}</div>'):
         assert main_text(page) == " ".join(story[3:].split())
+
+
+def test_every_line_of_an_article_without_its_own_element():
+    menu = '<nav><a href=/>Home</a></nav><div class="sidebar"><p>More stories of this kind</div>'
+    footer = "<footer>Imprint</footer>"
+
+    def kept(*blocks, wrap="{}"):
+        lines = [b.split(">", 1)[-1] for b in blocks]
+        html = f"<body>{menu}<div id=story>{''.join(wrap.format(b) for b in blocks)}</div>{footer}</body>"
+        assert main_text(html) == "\n".join(" ".join(line.split()) for line in lines)
+
+    long, usual = "<p>" + "word " * 2000, "<p>" + "A usual sentence of a story. " * 12
+    short = [f"<p>Short line {i}." for i in range(25)]
+    for wrap in ("{}", "<div>{}</div>"):
+        kept(*short[:12], long, *short[12:], wrap=wrap)
+        kept("<h1>Title", "<p>By A. Writer", *[usual] * 12, "<p>The end.", "<p>Thanks.", "<p>A. W.", wrap=wrap)
+    kept(usual, "<li>one", "<li>two", "<li>three", usual)
