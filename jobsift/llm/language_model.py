@@ -6,7 +6,8 @@ the texts repeat counts as a whole, and a new one falls back to shorter ones.
 
 Words are 64-bit hashes; a pair of words is kept as two 32-bit fingerprints, so
 of ``V`` words about one in ``2**32 / V`` shares its pair counts with another.
-Counts of single words and of longer phrases use all 64 bits.
+Counts of single words use all 64 bits.  Longer phrases use as many as keep the share
+of new phrases that are taken for known ones under one in a million, in whole bytes.
 
 Tasks count the pairs they read, deal the counts out by the first bits of the
 key, and the tasks that gather them write sorted arrays into the shared folder.
@@ -43,6 +44,9 @@ COUNT_WORDS = 3_000_000
 #: Bytes of text for each part of the model.
 PART_BYTES = 16_000_000
 
+#: Bits of a phrase's key beyond those that number all phrases.
+SPARE_BITS = 20
+
 _CHUNK = "kind string, part int, keys binary, counts binary"
 _FILE = "kind string, part int, path string, n long, total long, ones array<long>"
 _SHIFT = np.uint64(32)
@@ -114,6 +118,56 @@ def _pairs(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mix((before >> _SHIFT << _SHIFT) | (tokens >> _SHIFT))
 
 
+@dataclass(frozen=True)
+class PhraseKeys:
+    """How phrases are kept: ``bits`` of the key choose the part, the next ones an entry
+    of the part's directory, and the 32 after them are written."""
+
+    bits: int
+    dropped: int
+
+    @classmethod
+    def of(cls, text_bytes: int, bits: int) -> PhraseKeys:
+        """Keys for texts of this size, which hold a phrase for every four bytes at most."""
+        return cls(bits, max(0, 64 - (text_bytes // 4).bit_length() - SPARE_BITS) // 8 * 8)
+
+    @property
+    def directory_bits(self) -> int:
+        return max(0, 32 - self.dropped - self.bits)
+
+    def cut(self, keys: np.ndarray) -> np.ndarray:
+        """Keys without the bits that are not needed."""
+        return keys >> np.uint64(self.dropped) << np.uint64(self.dropped)
+
+    def split(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(directory entry, written key) of the keys of one part."""
+        rest, n = keys << np.uint64(self.bits), self.directory_bits
+        entry = rest >> np.uint64(64 - n) if n else np.zeros(len(keys), np.uint64)
+        return entry.astype(np.int64), (rest << np.uint64(n) >> _SHIFT).astype(np.uint32)
+
+    def packed(self, keys: np.ndarray) -> list[np.ndarray]:
+        """Sorted keys of one part as a directory and the written keys."""
+        entry, written = self.split(keys)
+        return [np.searchsorted(entry, np.arange((1 << self.directory_bits) + 1)).astype(np.uint32), written]
+
+    def find(self, path: str, n: int, keys: np.ndarray) -> np.ndarray:
+        """Counts of the keys in a part's file of ``n`` phrases; 0 for others."""
+        head = 4 * ((1 << self.directory_bits) + 1)
+        directory, known = _array(path, np.uint32, head // 4), _array(path, np.uint32, n, head)
+        width = (len(_mapped[path]) - head) // n - 4
+        counts = _array(path, np.dtype(f"u{width}"), n, head + 4 * n)
+        entry, wanted = self.split(keys)
+        low, end = directory[entry].astype(np.int64), directory[entry + 1].astype(np.int64)
+        high = end.copy()
+        while (open_ := low < high).any():
+            middle = (low + high) // 2
+            less = open_ & (known[np.minimum(middle, n - 1)] < wanted)
+            high = np.where(open_ & ~less, middle, high)
+            low = np.where(less, middle + 1, low)
+        at = np.minimum(low, n - 1)
+        return np.where((low < end) & (known[at] == wanted), counts[at], 0).astype(np.int64)
+
+
 def _kinds(order: int) -> list[str]:
     return ["word", "pair", *(f"phrase{n}" for n in range(3, order + 1))]
 
@@ -129,19 +183,19 @@ def _phrases(tokens: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarra
     return keys, at
 
 
-def _counter(bits: int, order: int):
+def _counter(phrases: PhraseKeys, order: int):
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def flush() -> pa.RecordBatch:
             return _chunk_batch([row for kind, keys in zip(_kinds(order), zip(*held))
-                                 for row in _chunks(kind, *_summed(np.concatenate(keys)), bits)])
+                                 for row in _chunks(kind, *_summed(np.concatenate(keys)), phrases.bits)])
 
         for batch in batches:
             for part in slices(batch, "text"):
                 tokens, offsets = _tokens(part.column("text"))
                 held.append((tokens, _pairs(tokens, offsets),
-                             *(_phrases(tokens, offsets, n)[0] for n in range(3, order + 1))))
+                             *(phrases.cut(_phrases(tokens, offsets, n)[0]) for n in range(3, order + 1))))
                 size += len(tokens)
                 if size >= COUNT_WORDS:
                     yield flush()
@@ -163,7 +217,7 @@ def _write(folder: str, name: str, arrays: list[np.ndarray]) -> str:
     return f"{folder}/{os.path.basename(file)}"
 
 
-def _writer(folder: str):
+def _writer(folder: str, phrases: PhraseKeys):
     """Adds up the chunks of each part and writes them as sorted arrays."""
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +231,8 @@ def _writer(folder: str):
                                                    for k, _ in chunks]),
                                    np.concatenate([_unplanes(c, np.int64) for _, c in chunks]))
             chunks.clear()
-            path = _write(folder, f"{kind}-{part}", [keys, counts.astype(np.min_scalar_type(counts.max()))])
+            packed = phrases.packed(keys) if kind.startswith("phrase") else [keys]
+            path = _write(folder, f"{kind}-{part}", [*packed, counts.astype(np.min_scalar_type(counts.max()))])
             rows.append((kind, part, path, len(keys), int(counts.sum()),
                          np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()))
         if rows:
@@ -275,6 +330,7 @@ class NgramModel:
     word_discounts: np.ndarray
     #: Words that follow 1, 2 and 3 or more different words.
     spread: np.ndarray
+    phrases: PhraseKeys
     order: int = ORDER
     prior: float = PRIOR
 
@@ -288,6 +344,9 @@ class NgramModel:
             if b == a or (kind, part) not in self.files:
                 continue
             path, n = self.files[kind, part]
+            if kind.startswith("phrase"):
+                out[a:b] = self.phrases.find(path, n, keys[a:b])
+                continue
             known = _array(path, np.uint64, n)
             at = np.minimum(np.searchsorted(known, keys[a:b]), n - 1)
             hit = known[at] == keys[a:b]
@@ -326,7 +385,7 @@ class NgramModel:
         for n in range(3, self.order + 1):
             keys, at = _phrases(tokens, offsets, n)
             phrase = np.zeros(len(tokens), np.int64)
-            phrase[at] = self._lookup(f"phrase{n}", keys)
+            phrase[at] = self._lookup(f"phrase{n}", self.phrases.cut(keys))
             # The phrase without its last word ends one token earlier.
             chance[at] = (phrase[at] + self.prior * chance[at]) / (shorter[at - 1] + self.prior)
             shorter = phrase
@@ -342,13 +401,15 @@ def fit_ngrams(docs: DataFrame, text: str = "text", order: int = ORDER, prior: f
     texts = docs.select(F.col(text).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(0, (size // PART_BYTES).bit_length())
+    phrases = PhraseKeys.of(size, bits)
     folder = new_output_dir(spark, "ngrams")
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 << bits)
 
     def dealt(chunks: DataFrame) -> DataFrame:
         return chunks.repartition(n, "kind", "part")
 
-    counted = saved(dealt(texts.mapInArrow(_counter(bits, order), _CHUNK)).mapInArrow(_writer(folder), _FILE), "counts")
+    counted = saved(dealt(texts.mapInArrow(_counter(phrases, order), _CHUNK))
+                    .mapInArrow(_writer(folder, phrases), _FILE), "counts")
     pairs = counted.filter("kind = 'pair'").repartition(1 << bits, "part")
     contexts = saved(dealt(pairs.mapInArrow(_contexts(bits), _CHUNK))
                      .mapInArrow(_context_writer(folder), _FILE), "contexts")
@@ -363,7 +424,7 @@ def fit_ngrams(docs: DataFrame, text: str = "text", order: int = ORDER, prior: f
                        total["word", "n"] - ones["context"][0] - ones["context"][1]], float)
     return NgramModel(bits, {(f.kind, f.part): (f.path, f.n) for f in files}, total["word"],
                        total["word", "n"], total["pair", "n"], _discounts(ones["pair"]),
-                       _discounts(ones["context"]), np.maximum(spread, 0), order, prior)
+                       _discounts(ones["context"]), np.maximum(spread, 0), phrases, order, prior)
 
 
 def perplexity_scores(docs: DataFrame, model: NgramModel, text: str = "text",

@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from jobsift.llm.language_model import _chunk_batch, _chunks, _counts, _tokens, _writer, fit_ngrams, perplexity_scores
+from jobsift.llm.language_model import (PhraseKeys, _chunk_batch, _chunks, _counts, _tokens, _writer, fit_ngrams,
+                                        perplexity_scores)
 from jobsift.llm.languages import LanguageModel, text_languages
 from jobsift.llm.licences import evaluate, licence_notices, postfix
 from jobsift.llm.quality import quality_scores
@@ -98,7 +99,7 @@ def test_phrases_of_three_words_count(spark):
 
 def test_counts_beyond_32_bits(tmp_path):
     many = np.array([5_000_000_000], np.int64)
-    write = _writer(tmp_path.as_uri())
+    write = _writer(tmp_path.as_uri(), PhraseKeys(0, 0))
     rows = [r for _ in range(2) for r in _chunks("word", np.array([7], np.uint64), many, 0)]
     file = next(write([_chunk_batch(rows)])).to_pylist()[0]
     assert _counts(file["path"], file["n"]).tolist() == [10_000_000_000]
