@@ -75,6 +75,10 @@ def _skill_rows(spark, folder):
                          lambda: skills.job_skill_rows(_staged(spark, folder)))
 
 
+def _derived(spark, folder) -> tuple[DataFrame, DataFrame]:
+    return _staged(spark, folder), _skill_rows(spark, folder)
+
+
 def _initial_staging(spark, folder):
     """The staging table as first built from landing."""
     return _materialized(spark, folder, "staging-initial",
@@ -180,38 +184,35 @@ def detail_lookup_yield(spark, folder):
         *(_read(spark, folder, t) for t in ("job_details", "job_pages", "search_runs")))
 
 
-def _upserted_landing(spark, folder) -> DataFrame:
+def _merged_runs(spark, folder) -> tuple[DataFrame, DataFrame]:
+    """The landing table with every run merged in, and the rows that the runs brought."""
     runs = _read(spark, folder, "search_runs")
-    rows = postings.batch_dedupe(postings.landing_rows(_scan(spark, folder), runs))
-    merged = merge.landing_upsert(_read(spark, folder, "raw_jobs"), rows, runs)
-    path = new_output_dir(spark, "landing")
-    write_table(merged, path)
-    return spark.read.parquet(path)
+    rows = saved(postings.batch_dedupe(postings.landing_rows(_scan(spark, folder), runs)), "batch")
+    landing = saved(merge.landing_upsert(_read(spark, folder, "raw_jobs"), rows, runs), "landing")
+    return landing, landing.join(rows.select(*KEY).distinct(), KEY, "left_semi")
 
 
 def landing_upsert(spark, folder):
-    return _upserted_landing(spark, folder)
+    return _merged_runs(spark, folder)[0]
 
 
 def vacancy_groups(spark, folder):
-    return vacancies.vacancy_groups(_upserted_landing(spark, folder))
+    return vacancies.vacancy_groups(landing_upsert(spark, folder))
 
 
 def staging_upsert(spark, folder):
-    old = _initial_staging(spark, folder)
-    new_rows = saved(staging.staging_rows(_upserted_landing(spark, folder)), "staging-rows")
-    path = new_output_dir(spark, "staging")
-    write_table(merge.staging_upsert(old, new_rows), path)
-    return spark.read.parquet(path)
+    """Staging with every run merged in; text rules run on the postings that runs brought."""
+    _, changed = _merged_runs(spark, folder)
+    fresh = saved(staging.staging_rows(changed), "staging-rows")
+    rows = pipeline.replaced(_staged(spark, folder), changed, fresh)
+    return saved(merge.staging_upsert(_initial_staging(spark, folder), rows), "staging")
 
 
 def skills_upsert(spark, folder):
-    old_skills = _initial_skills(spark, folder)
-    new_staging = staging_upsert(spark, folder)
-    new_rows = saved(skills.job_skill_rows(new_staging), "skill-rows")
-    path = new_output_dir(spark, "skills")
-    write_table(merge.skills_upsert(old_skills, new_rows), path)
-    return spark.read.parquet(path)
+    """Skills with every run merged in.  A posting that staging keeps as it was keeps its skills."""
+    _, changed = _merged_runs(spark, folder)
+    _, rows = pipeline.with_changes(_derived(spark, folder), changed)
+    return saved(merge.skills_upsert(_initial_skills(spark, folder), saved(rows, "skill-rows")), "skills")
 
 
 def _stored_tables(spark, folder) -> dict[str, DataFrame]:
@@ -444,7 +445,8 @@ def run_funnel(spark, folder):
 
 
 def ingest_run(spark, folder):
-    result = pipeline.ingest_run(spark, *_captures(spark, folder), _read(spark, folder, "raw_jobs"))
+    result = pipeline.ingest_run(spark, *_captures(spark, folder), _read(spark, folder, "raw_jobs"),
+                                 derived=_derived(spark, folder))
     return result.runs
 
 

@@ -185,14 +185,39 @@ class IngestResult:
     skills: DataFrame
     reports: DataFrame
     folder: str
+    derived: tuple[DataFrame, DataFrame]
+
+
+def derived_rows(landing: DataFrame, rules: Rules = Rules()) -> tuple[DataFrame, DataFrame]:
+    """The staging rows of a landing table and their skill rows."""
+    rows = saved(staging.staging_rows(landing, **rules.staging_kwargs()), "staging-rows")
+    return rows, skills.job_skill_rows(rows, rules.skill_groups, rules.skill_aliases)
+
+
+def replaced(rows: DataFrame, keys: DataFrame, fresh: DataFrame) -> DataFrame:
+    """``rows`` with those of the postings in ``keys`` replaced by ``fresh`` ones."""
+    return (rows.join(keys.select(*merge.LANDING_KEY), merge.LANDING_KEY, "left_anti")
+            .unionByName(fresh))
+
+
+def with_changes(derived: tuple[DataFrame, DataFrame], changed: DataFrame,
+                 rules: Rules = Rules()) -> tuple[DataFrame, DataFrame]:
+    """``derived_rows`` of a landing table after the rows ``changed``, one per key,
+    took the place of earlier ones.  Text rules run on these alone.
+
+    A changed posting whose title no longer passes has no staging row; its earlier
+    skill rows stay, since a staging table keeps the posting as it was.
+    """
+    fresh, fresh_skills = derived_rows(changed, rules)
+    return replaced(derived[0], changed, fresh), replaced(derived[1], fresh, fresh_skills)
 
 
 def ingest_run(spark: SparkSession, job_pages: DataFrame, search_runs: DataFrame,
                job_details: DataFrame, blocked_jobs: DataFrame, landing: DataFrame,
                rules: Rules = Rules(), title_model: tuple[DataFrame, DataFrame] | None = None,
                folder: str | None = None, incremental_derive: bool = True,
-               old_staging: DataFrame | None = None,
-               old_skills: DataFrame | None = None) -> IngestResult:
+               old_staging: DataFrame | None = None, old_skills: DataFrame | None = None,
+               derived: tuple[DataFrame, DataFrame] | None = None) -> IngestResult:
     """Apply every captured run in order of started_at, then run_id.
 
     Per run: merge its batch into landing; restage and merge staging and
@@ -201,11 +226,14 @@ def ingest_run(spark: SparkSession, job_pages: DataFrame, search_runs: DataFrame
     tables to a folder of its own, so a repeated call starts from the same
     inputs and yields the same tables.
 
-    With ``incremental_derive`` the text rules run only on the keys a run
-    landed; every other key reuses its derived staging and skill rows from the
-    previous run, which gives the same tables as re-deriving everything.
+    A run's rows replace landing rows whole, so one merge at the end builds the
+    landing table for all runs.  With ``incremental_derive`` the text rules run
+    only on the keys a run landed; every other key reuses its derived staging and
+    skill rows, which gives the same tables as re-deriving everything.
 
     ``old_staging`` and ``old_skills`` continue the tables of an earlier call.
+    ``derived`` holds the ``derived_rows`` of ``landing`` under the same rules, as
+    the result of an earlier call has them; without it they are derived first.
     """
     folder = folder or new_output_dir(spark, "ingest")
     batch = run_batch(job_pages, search_runs, job_details, blocked_jobs, rules, title_model)
@@ -218,75 +246,47 @@ def ingest_run(spark: SparkSession, job_pages: DataFrame, search_runs: DataFrame
     present = {r["run_id"]: r["n"] for r in batches.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n")).collect()}
 
-    current_landing = merge.duplicate_cleanup(landing)
-    current_staging = old_staging
-    current_skills = old_skills
-    derived = None          # staging rows of every landing key passing the rules
-    derived_skills = None   # skill rows of the derived staging rows, by key
+    if derived is None:
+        derived = tuple(saved(t, "derived") for t in derived_rows(landing, rules))
+    current_staging = old_staging if old_staging is not None else spark.createDataFrame([], schemas.STAGING)
+    current_skills = old_skills if old_skills is not None else spark.createDataFrame([], schemas.SKILLS)
     purged: dict[int, int] = {}
-    key = ["source_name", "job_id"]
+    landed = []
     for run in order:
         run_id = run["run_id"]
-        started = dt.datetime.strptime(run["t"], "%Y-%m-%d %H:%M:%S.%f")
+        purged[run_id] = 0
         if not present.get(run_id):
-            purged[run_id] = 0
             continue
-        rows = batches.filter(F.col("run_id") == run_id)
-        base = os.path.join(folder, f"run-{run_id}")
-        write_table(merge.landing_upsert(current_landing, rows, search_runs),
-                    os.path.join(base, "landing"))
-        current_landing = spark.read.parquet(os.path.join(base, "landing"))
-
-        # Only keys this run landed can change their derived rows.
-        if derived is None or not incremental_derive:
-            fresh = staging.staging_rows(current_landing, **rules.staging_kwargs())
-            write_table(fresh, os.path.join(base, "derived"))
-            derived = spark.read.parquet(os.path.join(base, "derived"))
-            fresh = derived
-            kept_derived = None
-        else:
-            changed = rows.select(*key).distinct()
-            fresh = staging.staging_rows(
-                current_landing.join(changed, key, "left_semi"), **rules.staging_kwargs())
-            kept_derived = derived.join(changed, key, "left_anti")
-            write_table(kept_derived.unionByName(fresh), os.path.join(base, "derived"))
-            derived = spark.read.parquet(os.path.join(base, "derived"))
-        fresh_skills = skills.job_skill_rows(fresh, rules.skill_groups, rules.skill_aliases)
-        if derived_skills is None or kept_derived is None:
-            next_skills = fresh_skills
+        started = dt.datetime.strptime(run["t"], "%Y-%m-%d %H:%M:%S.%f")
+        landed.append(run_id)
+        if incremental_derive:
+            rows = batches.filter(F.col("run_id") == run_id).select(*schemas.LANDING_COLUMNS)
+            derived = with_changes(derived, rows, rules)
         else:
-            next_skills = derived_skills.join(fresh.select(*key), key, "left_anti") \
-                .unionByName(fresh_skills)
-        write_table(next_skills, os.path.join(base, "derived-skills"))
-        derived_skills = spark.read.parquet(os.path.join(base, "derived-skills"))
-
-        empty_staging = spark.createDataFrame([], schemas.STAGING)
-        merged = merge.staging_upsert(current_staging if current_staging is not None
-                                      else empty_staging, derived, started)
-        write_table(merged, os.path.join(base, "staging-merged"))
-        merged = spark.read.parquet(os.path.join(base, "staging-merged"))
-        skill_rows = derived_skills.join(merged.select(*key), key, "left_semi")
-        empty_skills = spark.createDataFrame([], schemas.SKILLS)
-        new_skills = merge.skills_upsert(current_skills if current_skills is not None
-                                         else empty_skills, skill_rows, started)
-        write_table(new_skills, os.path.join(base, "skills"))
-        current_skills = spark.read.parquet(os.path.join(base, "skills"))
-        kept = merge.expired_purge(merged, started)
-        write_table(kept, os.path.join(base, "staging"))
-        current_staging = spark.read.parquet(os.path.join(base, "staging"))
+            derived = derived_rows(merge.landing_upsert(
+                landing, batches.filter(F.col("run_id").isin(landed)), search_runs), rules)
+        base = os.path.join(folder, f"run-{run_id}")
+
+        def written(df: DataFrame, name: str) -> DataFrame:
+            write_table(df, os.path.join(base, name))
+            return spark.read.parquet(os.path.join(base, name))
+
+        derived = written(derived[0], "derived"), written(derived[1], "derived-skills")
+        merged = written(merge.staging_upsert(current_staging, derived[0], started), "staging")
+        skill_rows = derived[1].join(merged.select(*merge.LANDING_KEY), merge.LANDING_KEY, "left_semi")
+        current_skills = written(merge.skills_upsert(current_skills, skill_rows, started), "skills")
+        # Expired rows are left out wherever the table is read from here on.
+        current_staging = merge.expired_purge(merged, started)
         purged[run_id] = merged.count() - current_staging.count()
+    current_landing = saved(merge.landing_upsert(landing, batches, search_runs), "landing")
 
     funnel = run_funnel(job_pages, search_runs, job_details, blocked_jobs, rules, title_model)
     purge_df = spark.createDataFrame(list(purged.items()), "run_id bigint, purged bigint")
     runs = funnel.join(purge_df, "run_id", "left").withColumn(
         "purged", F.coalesce(F.col("purged"), F.lit(0)).cast("bigint"))
-    if current_staging is None:
-        current_staging = spark.createDataFrame([], schemas.STAGING)
-    if current_skills is None:
-        current_skills = spark.createDataFrame([], schemas.SKILLS)
     reports = quality.post_run_audit(spark, current_landing, current_staging, current_skills)
     write_table(reports, os.path.join(folder, "quality-reports"))
-    return IngestResult(runs, current_landing, current_staging, current_skills, reports, folder)
+    return IngestResult(runs, current_landing, current_staging, current_skills, reports, folder, derived)
 
 
 # ------------------------------------------------------------ star schema

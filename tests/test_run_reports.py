@@ -5,6 +5,7 @@ import json
 
 import pytest
 
+from jobsift.operators.relevance import save_version
 from jobsift.plans.daily import daily_ingest
 from jobsift.plans.pipeline import run_funnel
 from jobsift.session import new_output_dir
@@ -71,3 +72,15 @@ def test_daily_ingest_carries_on_from_the_day_before(spark, captures):
     assert spark.read.parquet(f"{second}/landing").count() == 3
     assert [r.landed for r in spark.read.parquet(f"{second}/runs").orderBy("run_id").collect()] == [3, 0]
     assert spark.read.parquet(f"{second}/quality-reports").filter("report = 'uniqueness_audit'").count() > 0
+
+
+def test_daily_ingest_with_a_title_model(spark, captures):
+    """A made-up model that knows one word lets the chef through and nobody else."""
+    models, output = new_output_dir(spark, "models"), new_output_dir(spark, "day")
+    vocab = spark.createDataFrame([("chef", 1.0)], "term string, idf double")
+    model = spark.createDataFrame([(0.0, "chef", -9.0, -0.1), (1.0, "chef", -0.1, -3.0)],
+                                  "label double, term string, log_prob double, log_prior double")
+    save_version(model, vocab, models)
+    daily_ingest(spark, captures, output, title_model=models)
+    assert [r.job_id for r in spark.read.parquet(f"{output}/landing").collect()] == ["2"]
+    assert [r.title_kept for r in spark.read.parquet(f"{output}/runs").orderBy("run_id").collect()] == [1, 0]
