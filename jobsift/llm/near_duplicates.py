@@ -6,9 +6,10 @@ similarity threshold.  Candidates are then compared on their full n-gram sets.
 
 A group of near copies may hold a large part of all texts, so pairs are never
 written out.  Texts of a band are tied to one of them, which gives families of
-candidates.  A family is split into blocks of bounded size, every two blocks
-meet in one task, and each text leaves it with its number of links and one link
-to its class.
+candidates.  A family is split into blocks of a bounded number of texts and bytes,
+every two blocks meet in one task, and each text leaves it with its number of links
+and one link to its class.  Copies of a text are counted first and then take part
+as one text.
 """
 
 from __future__ import annotations
@@ -18,10 +19,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.llm.components import connected_components
+from jobsift.functions.components import connected_components
 from jobsift.llm.frames import fresh_name, runs_of
 from jobsift.llm.words import hashed_ngrams, hashed_words, mix, slices
 from jobsift.session import saved
@@ -34,6 +36,8 @@ RECALL = 0.9995
 SIGNATURE = 160
 #: Texts of a family that are compared as one block.
 BLOCK = 256
+#: Bytes of text in a block, on average; very long texts get smaller blocks.
+BLOCK_BYTES = 16_000_000
 
 
 def band_plan(similarity: float, recall: float, signature: int) -> tuple[int, int]:
@@ -73,8 +77,9 @@ def _signer(ngram: int, bands: int, rows: int):
                 ends = np.concatenate([[0], np.cumsum(filled * bands)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(
                     pa.array(ends), pa.array(hashes.T.reshape(-1).view(np.int64)))
-                yield pa.record_batch([part.column("doc_id"), part.column("text_key"), lists],
-                                      ["doc_id", "text_key", "bands"])
+                size = pc.cast(pc.binary_length(part.column("text")), pa.int64())
+                yield pa.record_batch([part.column("doc_id"), part.column("text_key"), size, lists],
+                                      ["doc_id", "text_key", "size", "bands"])
     return sign
 
 
@@ -125,7 +130,7 @@ def _comparer(ngram: int, similarity: float):
             sizes = np.array([len(s) for s in sets], np.float32)
             shared = shared_ngrams(sets)
             linked = shared >= similarity * (sizes[:, None] + sizes - shared) - 1e-3
-            if block.min() != block.max():
+            if not rows.column("within")[0].as_py():
                 linked &= block[:, None] != block
             np.fill_diagonal(linked, False)
             some = linked.any(axis=1)
@@ -156,36 +161,39 @@ def text_classes(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
                         F.col(text).alias("text"))
     id_type = keyed.schema["doc_id"].dataType.simpleString()
     signed = saved(keyed.mapInArrow(_signer(ngram, bands, rows),
-                                    f"doc_id {id_type}, text_key long, bands array<long>")
+                                    f"doc_id {id_type}, text_key long, size long, bands array<long>")
                    .withColumn("text_key", F.when(F.size("bands") > 0, F.col("text_key"))),
                    "signatures")
     documents = signed.select("doc_id", "text_key")
 
-    exploded = signed.filter("text_key is not null").select("text_key", F.explode("bands").alias("band"))
-    hubs = (exploded.groupBy("band").agg(F.min("text_key").alias("hub"), F.max("text_key").alias("other"))
-            .filter("hub <> other").select("band", "hub"))
+    # One row for each text from here on, however many copies it has.
+    copies = saved(signed.filter("text_key is not null").groupBy("text_key")
+                   .agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_id"),
+                        F.first("size").alias("size"), F.first("bands").alias("bands")), "copies")
+    exploded = copies.select("text_key", F.explode("bands").alias("band"))
+    hubs = saved(exploded.groupBy("band").agg(F.min("text_key").alias("hub"), F.max("text_key").alias("other"))
+                 .filter("hub <> other").select("band", "hub"), "hubs")
     edges = exploded.join(hubs, "band").select(F.col("text_key").alias("a"), F.col("hub").alias("b"))
-    families = connected_components(edges)
-
-    copies = saved(documents.filter("text_key is not null").groupBy("text_key")
-                   .agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_id")), "copies")
-    sizes = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
-    members = saved(
-        families.join(sizes, "component").withColumnRenamed("node", "text_key")
-        .join(copies.select("text_key", "copies"), "text_key")
-        .withColumn("block", F.pmod(F.xxhash64(F.lit(7), "text_key"), F.col("blocks"))), "members")
-    # Members grow with the documents, so they are never broadcast.
-    texts = keyed.select("text_key", "text").join(members.hint("merge"), "text_key")
+    families = (connected_components(edges).withColumnRenamed("node", "text_key")
+                .join(copies.select("text_key", "copies", "size"), "text_key"))
+    sizes = families.groupBy("component").agg(F.ceil(F.greatest(
+        F.count(F.lit(1)) / block, F.sum("size") / BLOCK_BYTES, F.lit(1.0))).alias("blocks"))
+    members = saved(families.join(sizes, "component").drop("size")
+                    .withColumn("block", F.pmod(F.xxhash64(F.lit(7), "text_key"), F.col("blocks"))), "members")
+    # Members grow with the documents, so they are never broadcast.  Each partition
+    # sends a text once.
+    distinct = keyed.select("text_key", "text").mapInArrow(_first_of_each, "text_key long, text string")
+    texts = distinct.join(members.hint("merge"), "text_key")
     met = (texts.mapInArrow(_first_of_each, texts.schema)
            .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
            .select(F.xxhash64("component", F.least("block", "with"), F.greatest("block", "with")).alias("pair"),
-                   "text_key", "text", "copies", "block")
+                   "text_key", "text", "copies", "block", (F.col("block") == F.col("with")).alias("within"))
            .repartition("pair").sortWithinPartitions("pair"))
     links = saved(met.mapInArrow(_comparer(ngram, similarity), "text_key long, root long, links long"),
                   "links")
 
     classes = connected_components(links.select(F.col("text_key").alias("a"), F.col("root").alias("b")))
-    linked = (copies.join(links.groupBy("text_key").agg(F.sum("links").alias("links")), "text_key", "left")
+    linked = (copies.drop("size", "bands").join(links.groupBy("text_key").agg(F.sum("links").alias("links")), "text_key", "left")
               .join(classes.withColumnRenamed("node", "text_key"), "text_key", "left")
               .filter("copies > 1 or links is not null")
               .withColumn("component", F.coalesce("component", "text_key")))

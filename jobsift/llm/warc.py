@@ -5,7 +5,8 @@ already is written as a revisit record without the payload.  The captures are
 sorted by the page's address with the host reversed (``com,example)/path``) and
 kept as compressed blocks of lines.  A directory with one row per block, itself
 sorted, leads from an address to its block and from there to the byte range of
-the record, so a lookup reads one block and one record.
+the record, so a lookup reads one block and one record.  A short list of the
+directory's files with their first and last keys tells which of them to open.
 """
 
 from __future__ import annotations
@@ -16,15 +17,16 @@ import uuid
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.dataset as ds
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.session import new_output_dir
+from jobsift.session import new_output_dir, saved
 
 #: Payloads of fewer bytes are always written in full.
 REVISIT_BYTES = 100
@@ -40,13 +42,14 @@ _RECORD = ("page_id {}, url string, payload_bytes long, payload_digest string, r
 
 def entry_key(url: Column, page_id: Column) -> Column:
     """The sort key of a capture: reversed host, path, then the page's id.  An
-    address without a host sorts by its text, a null one as the empty text."""
+    address without a host sorts by its text, a null one as the empty text.  A null
+    id sorts before all others."""
     url = F.coalesce(url, F.lit(""))
     host = F.lower(F.regexp_extract(url, _AUTHORITY, 1))
     key = F.when(host == "", url).otherwise(F.concat(
         F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(")"), F.regexp_replace(url, _AUTHORITY, "")))
-    return F.concat(F.regexp_replace(key, r"\s", "%20"), F.lit(" "),
-                    F.lpad(F.coalesce(page_id.cast("string"), F.lit("")), 20, "0"))
+    number = F.coalesce(F.concat(F.lit("="), page_id.cast("string")), F.lit(""))
+    return F.concat_ws(" ", F.regexp_replace(key, r"\s", "%20"), F.regexp_replace(number, r"\s", "%20"))
 
 
 def _record(page: dict) -> bytes:
@@ -169,8 +172,11 @@ def write_archive(pages: DataFrame, least: int = REVISIT_BYTES, lines: int = BLO
     html = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", html.alias("html"), F.sha2(html, 256).alias("digest"),
                         entry_key(F.col("url"), F.col("page_id")).alias("entry"))
-    firsts = (rows.filter(F.octet_length("html") >= least).groupBy("digest")
-              .agg(F.min("page_id").alias("response_id"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"))
+    # Written first, so that Spark knows its size: a short table is sent to the pages,
+    # and beyond that Spark can split the pages of a very common payload.
+    firsts = saved(rows.filter(F.octet_length("html") >= least).groupBy("digest")
+                   .agg(F.min("page_id").alias("response_id"), F.count(F.lit(1)).alias("n"))
+                   .filter("n > 1").drop("n"), "common-payloads")
     revisits = rows.join(firsts, "digest", "left").select(
         "page_id", "url", "html", "digest", "entry",
         F.when(F.col("response_id") != F.col("page_id"), F.col("response_id")).alias("refers_to"))
@@ -180,15 +186,30 @@ def write_archive(pages: DataFrame, least: int = REVISIT_BYTES, lines: int = BLO
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (captures.repartitionByRange(n, "entry").sortWithinPartitions("entry")
      .mapInArrow(_indexer(folder, lines), _DIRECTORY).write.parquet(f"{folder}/directory"))
+    (spark.read.schema(_DIRECTORY).parquet(f"{folder}/directory")
+     .groupBy(F.col("_metadata.file_name").alias("name"))
+     .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+     .coalesce(1).write.parquet(f"{folder}/directory/_files"))
     return f"{folder}/directory"
 
 
-def _directory(path: str, first: str, last: str) -> pa.Table:
+@lru_cache(maxsize=4)
+def _directory_files(path: str) -> pa.Table:
+    """The directory's files with their first and last keys, read once per worker."""
+    store, inner = fs.FileSystem.from_uri(f"{path}/_files")
+    names = [f.path for f in store.get_file_info(fs.FileSelector(inner)) if f.path.endswith(".parquet")]
+    empty = pa.table({c: pa.array([], pa.string()) for c in ("name", "first", "last")})
+    return pa.concat_tables([empty, *(pq.read_table(n, filesystem=store).cast(empty.schema) for n in names)])
+
+
+def _directory(path: str, first: str, last: str) -> list[dict]:
     """The directory's rows for the blocks that hold keys from first to last."""
+    within = (pc.field("last") >= first) & (pc.field("first") <= last)
     store, inner = fs.FileSystem.from_uri(path)
-    names = [f.path for f in store.get_file_info(fs.FileSelector(inner)) if f.path.endswith(".parquet")]
-    return ds.dataset(names, filesystem=store, format="parquet").to_table(
-        filter=(pc.field("last") >= first) & (pc.field("first") <= last)).sort_by("first")
+    names = _directory_files(path).filter(within).column("name").to_pylist()
+    blocks = [pq.read_table(f"{inner}/{n}", filesystem=store, filters=within) for n in names]
+    return pa.concat_tables(blocks).sort_by([("first", "ascending"), ("last", "ascending")]).to_pylist() \
+        if blocks else []
 
 
 def lookup(requests: DataFrame, directory: str, payload: bool = False) -> DataFrame:
@@ -196,39 +217,39 @@ def lookup(requests: DataFrame, directory: str, payload: bool = False) -> DataFr
 
     Requests are sorted like the index, so a task needs a small stretch of the
     directory and reads each block once.  Requests that the index lacks give no
-    row; a request for repeated captures gives one of them for each time it is
-    made.  ``payload`` is null unless asked for, and for revisits.
+    row.  Repeated requests count once, and a request gives every capture of its
+    address and id.  ``payload`` is null unless asked for, and for revisits.
     """
     kind = requests.schema["page_id"].dataType.simpleString()
     names = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, at, keys, lines = None, None, [], []
+        held, keys, lines = None, [], []
         for batch in batches:
             wanted = batch.column("entry").to_pylist()
             if not wanted:
                 continue
             blocks = _directory(directory, wanted[0], wanted[-1])
-            firsts, places = blocks.column("first").to_pylist(), blocks.select(["path", "offset", "length"]).to_pylist()
-            out = []
+            lasts, out = [b["last"] for b in blocks], []
             for entry in wanted:
-                at = bisect_right(firsts, entry) - 1
-                if at < 0:
-                    continue
-                if places[at] != block:
-                    block = places[at]
-                    lines = [x.split("\t") for x in gzip.decompress(_read(**block)).decode().split("\n")]
-                    keys = [x[0] for x in lines]
-                i = bisect_left(keys, entry)
-                if i < len(keys) and keys[i] == entry:
-                    record = parse_record(_read(lines[i][1], int(lines[i][2]), int(lines[i][3])))
-                    out.append([*(record[c] for c in names[:-1]), record["payload"] if payload else None])
+                # Captures of one key may fill several blocks.
+                for block in islice(blocks, bisect_left(lasts, entry), None):
+                    if block["first"] > entry:
+                        break
+                    if block is not held:
+                        held = block
+                        text = gzip.decompress(_read(block["path"], block["offset"], block["length"])).decode()
+                        lines = [x.split("\t") for x in text.split("\n")]
+                        keys = [x[0] for x in lines]
+                    for line in lines[bisect_left(keys, entry):bisect_right(keys, entry)]:
+                        record = parse_record(_read(line[1], int(line[2]), int(line[3])))
+                        out.append([*(record[c] for c in names[:-1]), record["payload"] if payload else None])
             if out:
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), [
                     pa.string(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.binary()])], names)
 
     n = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sorted_ = (requests.select(entry_key(F.col("url"), F.col("page_id")).alias("entry"))
+    sorted_ = (requests.select(entry_key(F.col("url"), F.col("page_id")).alias("entry")).distinct()
                .repartitionByRange(n, "entry").sortWithinPartitions("entry"))
     return (sorted_.mapInArrow(read, _RECORD.format("string", "string"))
             .withColumns({c: F.col(c).cast(kind) for c in ("page_id", "refers_to")}))

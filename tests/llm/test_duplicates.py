@@ -4,8 +4,9 @@ import hashlib
 import random
 from collections import Counter, defaultdict
 
-from jobsift.llm.components import connected_components
+from jobsift.functions.components import connected_components
 from jobsift.llm.exact_duplicates import distinct_documents, exact_duplicates
+from jobsift.llm import near_duplicates as near_duplicates_module
 from jobsift.llm.near_duplicates import band_plan, near_duplicates, without_near_duplicates
 
 SCHEMA = "doc_id long, text string, group_size string"
@@ -87,3 +88,11 @@ def test_repeated_rows_leave_one(spark):
                                  "doc_id long, text string, survivor string")
     left = without_near_duplicates(docs)
     assert left.columns == docs.columns and left.count() == 2
+
+
+def test_long_texts_are_compared_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_BYTES", 2000)
+    base = [f"w{i}" for i in range(300)]
+    docs = [(i, " ".join(base[:-1] + [f"end{i % 10}"])) for i in range(40)]
+    got = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert len(got) == 40 and {(r.class_id, r.n_links) for r in got} == {(0, 39)}

@@ -100,7 +100,17 @@ def test_archive_round_trip(spark):
         assert page == 2 or bytes(r.payload) == data
     missing = table.select(F.lit(77).cast("long").alias("page_id"), F.lit("http://zz.example/").alias("url"))
     assert lookup(missing, directory).count() == 0
-    assert lookup(table.limit(0), write_archive(table.limit(0))).count() == 0
+    empty = write_archive(table.limit(0))
+    assert lookup(table, empty).count() == lookup(table.limit(0), empty).count() == 0
+
+
+def test_archive_keeps_every_capture_of_a_key(spark):
+    """Ids that are null, zero or repeated, under one address and over several blocks."""
+    pages = [(None, "http://a.example/", "null"), (0, "http://a.example/", "zero")]
+    pages += [(5, "http://a.example/", f"version {i % 6}") for i in range(7)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = lookup(table, write_archive(table, lines=2), payload=True).collect()
+    assert sorted((str(r.page_id), bytes(r.payload).decode()) for r in got) == sorted((str(i), t) for i, _, t in pages)
 
 
 PAGE = """<html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
