@@ -142,8 +142,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality",
                 shrinkage: float = SHRINKAGE) -> Discriminant | None:
     """Fit on the documents (``doc_id``, ``text``) that have a label."""
     known = labels.select("doc_id", label).filter(F.col(label).isin(0, 1))
-    return Discriminant.fit(described(docs.join(known, "doc_id", "left_semi")).join(known, "doc_id"),
-                            label, shrinkage)
+    # Texts are described where they lie; only the figures take part in the join.
+    return Discriminant.fit(described(docs).join(known, "doc_id"), label, shrinkage)
 
 
 def good_documents(docs: DataFrame, model: Discriminant | None, text: str = "text",
