@@ -11,6 +11,7 @@ from jobsift.functions.text import first_nonempty
 from jobsift.operators.postings import fields
 
 KEY = ["source_name", "job_id"]
+OBSERVED = ["at", "tier", "content_hash", "run_id"]
 CONTENT = ["title", "employer", "location", "salary_min", "salary_max", "expires_at", "description"]
 
 
@@ -28,25 +29,32 @@ def advert_content(posting: Column) -> list[Column]:
     ]
 
 
-def posting_history(landing: DataFrame, run_rows: DataFrame) -> DataFrame:
-    """Every version of every advert, numbered from 1.
+def observations(landing: DataFrame, run_rows: DataFrame) -> DataFrame:
+    """Every time an advert was seen, with its posting (``raw``).
 
     ``landing`` rows were observed when they were ingested, ``run_rows`` (one per run
-    and advert) when their run started; at equal times landing rows come first, by
-    content hash, then runs by id.  A version starts with the first observation and
-    wherever the content differs from the observation before, also when it returns to
-    what it once was.  ``valid_to`` is the start of the next version, null for the last;
-    ``observations`` counts all rows that showed the version.
+    and advert) when their run started.  ``OBSERVED`` puts an advert's observations in
+    order: at equal times landing rows come first, by content hash, then runs by id.
+    """
+    return (landing.select(*KEY, F.col("ingested_at").alias("at"), F.lit(0).alias("tier"), "content_hash",
+                           F.lit(None).cast("long").alias("run_id"), "raw")
+            .unionByName(run_rows.select(*KEY, F.col("ingested_at").alias("at"), F.lit(1).alias("tier"),
+                                         F.lit(None).cast("string").alias("content_hash"), "run_id", "raw")))
+
+
+def posting_history(landing: DataFrame, run_rows: DataFrame) -> DataFrame:
+    """Every version of every advert, numbered from 1, over its ``observations``.
+
+    A version starts with the first observation and wherever the content differs from
+    the observation before, also when it returns to what it once was.  ``valid_to`` is the
+    start of the next version, null for the last; ``observations`` counts all rows that
+    showed the version.
 
     All steps share one shuffle, on the advert.
     """
-    observed = (landing.select(*KEY, F.col("ingested_at").alias("at"), F.lit(0).alias("tier"), "content_hash",
-                               F.lit(None).cast("long").alias("run_id"), "raw")
-                .unionByName(run_rows.select(*KEY, F.col("ingested_at").alias("at"), F.lit(1).alias("tier"),
-                                             F.lit(None).cast("string").alias("content_hash"), "run_id", "raw"))
-                .select(*KEY, "at", "tier", "content_hash", "run_id", *advert_content(F.col("raw"))))
+    observed = observations(landing, run_rows).select(*KEY, *OBSERVED, *advert_content(F.col("raw")))
     advert = Window.partitionBy(*KEY)
-    in_order = advert.orderBy("at", "tier", "content_hash", "run_id")
+    in_order = advert.orderBy(*OBSERVED)
     content = F.struct(*CONTENT)
     starts = (observed
               .withColumn("seen", F.row_number().over(in_order))

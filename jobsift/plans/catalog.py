@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift import schemas
-from jobsift.operators import (attributes as attr, cleanup, dimensions as dims, facts, history, lookups, market,
-                               merge, postings, quality, relevance, salary as sal, skills, staging, vacancies)
+from jobsift.operators import (attributes as attr, cleanup, competition, dimensions as dims, employers, facts,
+                               history, lookups, market, merge, pay_estimates, postings, quality, relevance,
+                               salary as sal, skill_discovery, skills, staging, vacancies)
 from jobsift.plans import pipeline
 from jobsift.session import ensure_utc, new_output_dir, saved, shared_root, write_table
 from jobsift.sources import captures, landing as landing_source
+from jobsift.streaming import fetch_monitor as monitor
 from jobsift.streaming.incremental import incremental_ingest as stream_ingest
 
 KEY = ["source_name", "job_id"]
@@ -175,6 +177,10 @@ def posting_history(spark, folder):
                  "posting-history")
 
 
+def competition_rank(spark, folder):
+    return competition.competition_rank(_read(spark, folder, "raw_jobs"), batch_dedupe(spark, folder))
+
+
 def refetch_list(spark, folder):
     return lookups.refetch_list(*(_read(spark, folder, t) for t in ("job_pages", "job_details", "search_runs")))
 
@@ -200,6 +206,10 @@ def vacancy_groups(spark, folder):
     return vacancies.vacancy_groups(landing_upsert(spark, folder))
 
 
+def vocabulary_gaps(spark, folder):
+    return skill_discovery.vocabulary_gaps(landing_upsert(spark, folder))
+
+
 def staging_upsert(spark, folder):
     """Staging with every run merged in; text rules run on the postings that runs brought."""
     _, changed = _merged_runs(spark, folder)
@@ -264,6 +274,10 @@ def annual_salary(spark, folder):
                          .alias("salary_average"))
 
 
+def salary_estimate(spark, folder):
+    return pay_estimates.salary_estimate(_staged(spark, folder), _latest_flat(spark, folder))
+
+
 def location_standardize(spark, folder):
     flat = _latest_flat(spark, folder)
     return flat.select(*KEY, attr.standardize_location(F.col("location_name")).alias("location_name"))
@@ -519,6 +533,21 @@ def skill_demand_forecast(spark, folder):
     return market.skill_demand_forecast(_staged(spark, folder), _skill_rows(spark, folder))
 
 
+def employer_resolution(spark, folder):
+    return employers.employer_resolution(_staged(spark, folder))
+
+
+def skill_combinations(spark, folder):
+    return skill_discovery.skill_combinations(_staged(spark, folder), _skill_rows(spark, folder))
+
+
+def fetch_monitor(spark, folder):
+    """Follow ``job_pages`` and ``job_details`` as streams of files, from the first one."""
+    # As patterns, the paths may be files or folders of files.
+    return monitor.fetch_monitor(spark, f"{folder}/job_pages.parque[t]", f"{folder}/job_details.parque[t]",
+                                 _read(spark, folder, "search_runs"), new_output_dir(spark, "fetch-monitor"))
+
+
 def incremental_ingest(spark, folder):
     """Ingest ``job_pages`` as a stream of files, from the first one."""
     # As a pattern, the path may be a file or a folder of files.
