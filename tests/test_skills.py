@@ -48,3 +48,19 @@ def test_levels_need_whole_words(spark):
     assert got["0", "git"] == got["0", "java"] == ("unknown", "unknown")
     assert got["1", "python"] == ("essential", "unknown") and got["1", "tableau"] == ("nice_to_have", "unknown")
     assert got["2", "spark"] == ("essential", "expert")
+
+
+def test_texts_are_searched_once(spark):
+    """A posting without skills must not cost every other posting a second search."""
+    found = skills.skill_extract(_postings(spark, ["Python", "None at all"]))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Filter" not in plan[plan.index("Generate"):]
+    assert [r["job_id"] for r in found.collect()] == ["0"]
+
+
+def test_levels_with_a_term_that_ends_sentences(spark):
+    rows = skills.skill_context(_postings(spark, ["Must know Node.js. Git is a plus", "Git! Node.js required"]),
+                                groups={"tools": ("node.js", "git")}, aliases={}).collect()
+    got = {(r["job_id"], r["skill"]): r["importance_level"] for r in rows}
+    assert got == {("0", "node.js"): "essential", ("0", "git"): "nice_to_have",
+                   ("1", "git"): "unknown", ("1", "node.js"): "essential"}
