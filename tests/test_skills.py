@@ -64,3 +64,17 @@ def test_levels_with_a_term_that_ends_sentences(spark):
     got = {(r["job_id"], r["skill"]): r["importance_level"] for r in rows}
     assert got == {("0", "node.js"): "essential", ("0", "git"): "nice_to_have",
                    ("1", "git"): "unknown", ("1", "node.js"): "essential"}
+
+
+def test_terms_of_several_words_and_marks(spark):
+    groups = {"all": ["node.js", "data lake", "café", "lake"]}
+    rows = skills.skill_extract(_postings(spark, ["Node.js and a data lake", "nodexjs, data  lake, CAFÉ", "lakes, data_lake"]),
+                                groups=groups, aliases={}).collect()
+    assert {(r["job_id"], r["skill"]) for r in rows} == {
+        ("0", "node.js"), ("0", "data lake"), ("0", "lake"), ("1", "lake"), ("1", "café")}
+
+
+def test_texts_are_dealt_to_several_tasks_per_core(spark):
+    """However small the texts are, no core is left with one long task."""
+    rows = skills.skill_context(_postings(spark, ["Python"] * 50))
+    assert rows.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
