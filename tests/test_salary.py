@@ -71,3 +71,10 @@ def test_periods_and_annual_amounts(spark):
     for i, (text, _, period, annual) in enumerate(PERIODS):
         annual = annual and Decimal(annual)
         assert (rows[i]["salary_type"], rows[i]["salary_min"], rows[i]["salary_max"]) == (period, annual, annual), text
+
+
+def test_an_amount_is_matched_once(spark):
+    """One match finds the amounts of a text, and one reads all parts of an amount."""
+    df = spark.createDataFrame([("£40k",)], "job_description string")
+    plan = with_parsed_salary(df, "job_description")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("million") == 2
