@@ -134,3 +134,9 @@ def test_skill_merge_keeps_ids_and_old_rows(spark):
 def test_newest_version_of_a_key_stays(spark):
     rows = spark.createDataFrame([("a", 1, "old"), ("a", 2, "new"), ("b", 1, None)], "k string, v int, x string")
     assert sorted(map(tuple, merge.keep_latest(rows, ["k"], ["v"]).collect())) == [("a", 2, "new"), ("b", 1, None)]
+
+
+def test_the_fields_of_a_posting_are_parsed_once(spark, runs):
+    rows = postings.landing_rows(scan_of(spark, {"jobId": "1", "title": "Analyst"}), runs)
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+    assert [(r.title, r.employer) for r in rows.collect()] == [("Analyst", None)]
