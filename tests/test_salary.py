@@ -4,6 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from jobsift.operators import salary
 from jobsift.operators.salary import salary_columns, with_parsed_salary
 
 TEXTS = [
@@ -78,3 +79,19 @@ def test_an_amount_is_matched_once(spark):
     df = spark.createDataFrame([("£40k",)], "job_description string")
     plan = with_parsed_salary(df, "job_description")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("million") == 2
+
+
+def test_only_sentences_with_numbers_are_searched(spark):
+    """The pattern for pay takes long, so it is not tried on prose; what it finds stays the same."""
+    texts = {"We are kind. We are fun! Pay is £30k p.a. We like tea. Do you?": " ! Pay is £30k p.a. ",
+             "Salary of £300 p. annum. Rate is good. 5000 a month": "Salary of £300 p. . 5000 a month",
+             "Great! Fun?£40,000.50 per year; budget; of 20k": " ?£40,000.50 per year; ; of 20k",
+             "No number at all": " ", "": " "}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+
+    def found(text):
+        return F.regexp_extract_all(text, F.lit(salary._FIND), F.lit(0))
+
+    for r in df.select("t", salary._with_numbers(F.col("t")).alias("kept"), found(F.col("t")).alias("a"),
+                       found(salary._with_numbers(F.col("t"))).alias("b")).collect():
+        assert (r.kept, r.b) == (texts[r.t], r.a), r.t
