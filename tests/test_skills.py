@@ -78,3 +78,9 @@ def test_texts_are_dealt_to_several_tasks_per_core(spark):
     """However small the texts are, no core is left with one long task."""
     rows = skills.skill_context(_postings(spark, ["Python"] * 50))
     assert rows.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
+
+
+def test_level_words_are_first_sought_plainly(spark):
+    """Patterns around a skill take long, so they are tried only where a word of the level occurs."""
+    plan = skills.skill_context(_postings(spark, ["Python"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert "beneficial)" in plan and "awareness)" in plan
