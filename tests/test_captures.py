@@ -140,3 +140,8 @@ def test_the_fields_of_a_posting_are_parsed_once(spark, runs):
     rows = postings.landing_rows(scan_of(spark, {"jobId": "1", "title": "Analyst"}), runs)
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
     assert [(r.title, r.employer) for r in rows.collect()] == [("Analyst", None)]
+
+
+def test_the_body_of_a_page_is_parsed_once(pages):
+    plan = captures._page_meta(pages)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
